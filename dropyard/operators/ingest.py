@@ -271,9 +271,17 @@ def _money(node: Column, key: str) -> tuple[Column, Column]:
     return amount, F.coalesce(_truthy_text(_f(m, "currencyCode")), F.lit("USD"))
 
 
-def normalize_paged_versions(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
-    """Order nodes of taken pages as canonical order versions (all stored columns + lines)."""
+def normalize_paged_versions(
+    pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES, skip_seqs: DataFrame | None = None
+) -> DataFrame:
+    """Order nodes of taken pages as canonical order versions (all stored columns + lines).
+
+    ``pages`` are all pages landed so far (the walk needs a run's earlier pages);
+    ``skip_seqs`` holds the seqs of pages whose nodes were applied already.
+    """
     taken = _walked_pages(pages, max_pages).where("taken")
+    if skip_seqs is not None:
+        taken = taken.join(skip_seqs.select("seq"), "seq", "left_anti")
     nodes = taken.select(
         "seq", "received_at", F.posexplode(F.coalesce(v_array(_f(F.col("_v"), "data.orders.nodes")), F.array())).alias("position", "_n")
     )
@@ -336,13 +344,14 @@ def order_versions(
     pages: DataFrame | None,
     secret: bytes | None = DEFAULT_SECRET,
     max_pages: int = DEFAULT_MAX_PAGES,
+    skip_page_seqs: DataFrame | None = None,
 ) -> DataFrame:
     """The accepted order versions of both feeds, as one log (keys must be non-empty)."""
     parts = []
     if webhooks is not None:
         parts.append(normalize_webhook_versions(webhooks, secret))
     if pages is not None:
-        parts.append(normalize_paged_versions(pages, max_pages))
+        parts.append(normalize_paged_versions(pages, max_pages, skip_page_seqs))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

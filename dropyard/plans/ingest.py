@@ -58,8 +58,12 @@ def run_order_batch(
     secret: bytes | None = I.DEFAULT_SECRET,
     max_pages: int = I.DEFAULT_MAX_PAGES,
     create: bool = True,
+    versions: DataFrame | None = None,
 ) -> OrderBatch:
-    versions = materialize(I.order_versions(webhooks, pages, secret, max_pages))
+    """Merge one batch of order messages (or of ready-made versions) into ``state``."""
+    if versions is None:
+        versions = I.order_versions(webhooks, pages, secret, max_pages)
+    versions = materialize(versions)
     orders = materialize(I.upsert_orders(state.orders, versions))
     batch_lines = materialize(I.explode_line_items(versions))
     lines = materialize(I.upsert_line_items(state.lines, orders, batch_lines))

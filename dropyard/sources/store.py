@@ -65,6 +65,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isFile())
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     fs, jpath = _fs(spark, path)
@@ -120,3 +125,36 @@ class TableStore:
         if version is None:
             return None
         return self.spark.read.schema(schema).parquet(self.path(table, version))
+
+
+class BatchLog:
+    """Append-only tables written one folder per batch: ``<root>/<table>/batch=<id>/``.
+
+    A batch folder is complete once it has Spark's ``_SUCCESS`` marker; a retried
+    batch finds its folder complete and does not write it twice.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def path(self, table: str, batch: int) -> str:
+        return f"{self.root}/{table}/batch={batch:012d}"
+
+    def append(self, table: str, df: DataFrame, batch: int) -> None:
+        path = self.path(table, batch)
+        if not path_exists(self.spark, path + "/_SUCCESS"):
+            df.write.mode("overwrite").parquet(path)
+
+    def read(self, table: str, schema: StructType, up_to: int | None) -> DataFrame:
+        """Rows of every complete batch up to ``up_to`` (inclusive); empty if none."""
+        paths = []
+        if up_to is not None:
+            for name in list_dirs(self.spark, f"{self.root}/{table}"):
+                if name.startswith("batch=") and int(name[6:]) <= up_to:
+                    p = f"{self.root}/{table}/{name}"
+                    if path_exists(self.spark, p + "/_SUCCESS"):
+                        paths.append(p)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
