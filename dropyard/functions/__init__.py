@@ -15,7 +15,9 @@ from dropyard.functions.variant import (
     v_decimal,
     v_field,
     v_integral,
+    v_is_array,
     v_is_number,
+    v_is_object,
     v_present,
     v_text,
     v_truthy,
@@ -36,7 +38,9 @@ __all__ = [
     "v_decimal",
     "v_field",
     "v_integral",
+    "v_is_array",
     "v_is_number",
+    "v_is_object",
     "v_present",
     "v_text",
     "v_truthy",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropyard.functions.columns import as_timestamp, normalize_sku, profit_base
-from dropyard.functions.variant import parse_json, v_type
+from dropyard.functions.variant import parse_json, v_is_object
 from dropyard.operators.catalog import price_map
 from dropyard.operators.reports import _ranked_small
 from dropyard.schemas import SUM_MONEY
@@ -26,7 +26,7 @@ def notification_summary(notes: DataFrame) -> DataFrame:
 def safe_metadata(c="metadata"):
     """The stored metadata text when it is a JSON object, else ``{}``."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.when(v_type(parse_json(col)).startswith("OBJECT"), col).otherwise(F.lit("{}"))
+    return F.when(v_is_object(parse_json(col)), col).otherwise(F.lit("{}"))
 
 
 def notification_feed(notes: DataFrame, since=None, limit: int = 50) -> DataFrame:

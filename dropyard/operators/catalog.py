@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from dropyard.functions.columns import WHITE_SPACE, as_timestamp, normalize_sku, DEFAULT_AS_OF
 from dropyard.functions.ids import with_sequential_ids
 from dropyard.functions.variant import (
+    Fields,
     parse_json,
     v_array,
     v_decimal,
     v_field,
+    v_is_object,
     v_present,
     v_text,
     v_truthy,
@@ -166,42 +168,39 @@ def _catalog_array(loads: DataFrame) -> DataFrame:
     """Per load: the parsed element array (or NULL) and an error code."""
     v = parse_json("body")
     parsed = loads.withColumn("_v", v)
-    t = v_type(F.col("_v"))
-    arr = F.when(t.startswith("ARRAY"), v_array(F.col("_v"))).when(
-        t.startswith("OBJECT"), v_array(v_field(F.col("_v"), "$.products"))
-    )
+    arr = F.coalesce(v_array(F.col("_v")), v_array(v_field(F.col("_v"), "$.products")))
     return parsed.withColumn("_arr", arr).withColumn(
         "error",
         F.when(F.col("body").isNull(), "missing").when(F.col("_arr").isNull(), "unparseable"),
     )
 
 
+CATALOG_FIELDS = ("sku", "asin", "amazon_url", "product_name", "buy_price", "sell_price", "category", "is_active",
+                  "stock_status", "notes")
+
+
 def read_catalog(loads: DataFrame) -> DataFrame:
     """One row per JSON-object element of each load's product list, with typed fields."""
     exploded = _catalog_array(loads).where(F.col("_arr").isNotNull()).select(
         "load_id", F.posexplode("_arr").alias("position", "_e")
     )
-    e = F.col("_e")
-
-    def f(name: str) -> Column:
-        return v_field(e, f"$.{name}")
-
-    return exploded.where(v_type(e).startswith("OBJECT")).select(
+    f = Fields(exploded.where(v_is_object(F.col("_e"))), "_e", {k: f"$.{k}" for k in CATALOG_FIELDS})
+    return f.df.select(
         "load_id",
         F.col("position").cast("int").alias("position"),
-        *[v_text(f(n)).alias(n) for n in ("sku", "asin", "amazon_url", "product_name")],
-        v_decimal(f("buy_price")).alias("buy_price"),
-        v_decimal(f("sell_price")).alias("sell_price"),
-        v_text(f("category")).alias("category"),
-        F.when(f("is_active").isNull(), F.lit(True)).otherwise(v_truthy(f("is_active"))).alias("is_active"),
-        v_text(f("stock_status")).alias("stock_status"),
-        f("stock_status").isNull().alias("stock_status_absent"),
-        v_text(f("notes")).alias("notes"),
-        f("notes").isNull().alias("notes_absent"),
+        *[f.text(n).alias(n) for n in ("sku", "asin", "amazon_url", "product_name")],
+        f.decimal("buy_price").alias("buy_price"),
+        f.decimal("sell_price").alias("sell_price"),
+        f.text("category").alias("category"),
+        F.when(f.v("is_active").isNull(), F.lit(True)).otherwise(f.truthy("is_active")).alias("is_active"),
+        f.text("stock_status").alias("stock_status"),
+        f.v("stock_status").isNull().alias("stock_status_absent"),
+        f.text("notes").alias("notes"),
+        f.v("notes").isNull().alias("notes_absent"),
         # raw truthiness of the identifying fields, needed by api-mode validation
-        v_truthy(f("sku")).alias("_sku_truthy"),
-        v_truthy(f("asin")).alias("_asin_truthy"),
-        v_truthy(f("amazon_url")).alias("_url_truthy"),
+        f.truthy("sku").alias("_sku_truthy"),
+        f.truthy("asin").alias("_asin_truthy"),
+        f.truthy("amazon_url").alias("_url_truthy"),
     )
 
 

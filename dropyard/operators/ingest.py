@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 
 from dropyard.functions.columns import WHITE_SPACE, normalize_sku, utc_date
 from dropyard.functions.crypto import hmac_sha256_base64
-from dropyard.functions.ids import with_sequential_ids
+from dropyard.functions.ids import with_arrival_ids, with_sequential_ids
 from dropyard.functions.variant import (
+    Fields,
     parse_json,
     v_array,
     v_decimal,
     v_field,
     v_integral,
     v_is_number,
+    v_is_object,
     v_present,
     v_text,
     v_truthy,
@@ -88,27 +90,43 @@ def _verified(webhooks: DataFrame, secret: bytes | None) -> DataFrame:
     return webhooks.withColumn("valid", valid)
 
 
+ADDRESS_KEYS = [f.name for f in ADDRESS.fields]
+CAMEL = {"first_name": "firstName", "last_name": "lastName", "province_code": "provinceCode", "country_code": "countryCodeV2"}
+
+WEBHOOK_PATHS = {
+    **{k: f"$.{k}" for k in (
+        "id", "order_number", "name", "email", "currency", "source_name", "tags", "total_price", "current_total_price",
+        "subtotal_price", "current_subtotal_price", "financial_status", "fulfillment_status", "created_at",
+        "updated_at", "processed_at", "cancelled_at", "closed_at",
+    )},
+    "ship_title": "$.shipping_lines[0].title",
+    **{f"a_{k}": f"$.shipping_address.{k}" for k in ADDRESS_KEYS},
+    "a_firstName": "$.shipping_address.firstName",
+    "a_lastName": "$.shipping_address.lastName",
+    "address": "$.shipping_address",
+    "fulfillments": "$.fulfillments",
+    "line_items": "$.line_items",
+}
+WEBHOOK_CONTAINERS = {"address", "fulfillments", "line_items"}
+
+
 def _webhook_checks(webhooks: DataFrame, secret: bytes | None) -> DataFrame:
-    """Distinct messages with their parsed body and first failing check."""
+    """Distinct messages with their parsed body, extracted fields and first failing check."""
     w = _verified(_dedupe(webhooks), secret)
     text = F.col("body").cast("string")
     w = w.withColumn("_v", F.when(F.is_valid_utf8(text), parse_json(text)))
-    v = F.col("_v")
-    is_obj = F.coalesce(v_type(v).startswith("OBJECT"), F.lit(False))
-    oid = _f(v, "id")
-    missing_id = ~v_present(oid) | ((v_type(oid) == "STRING") & (F.length(_strip(v_text(oid))) == 0))
+    f = Fields(w, "_v", WEBHOOK_PATHS, WEBHOOK_CONTAINERS)
+    is_obj = v_is_object(F.col("_v"))
+    missing_id = ~f.present("id") | ((f.t("id") == "STRING") & (F.length(_strip(f.text("id"))) == 0))
 
     def bad_amount(name: str) -> Column:
-        x = _f(v, name)
-        ok = v_is_number(x) | (
-            (v_type(x) == "STRING") & F.trim(v_text(x)).try_cast("decimal(38,6)").isNotNull()
-        )
-        return v_present(x) & ~ok
+        ok = f.is_number(name) | ((f.t(name) == "STRING") & F.trim(f.text(name)).try_cast("decimal(38,6)").isNotNull())
+        return f.present(name) & ~ok
 
     any_bad_amount = bad_amount(AMOUNT_FIELDS[0])
     for name in AMOUNT_FIELDS[1:]:
         any_bad_amount = any_bad_amount | bad_amount(name)
-    lines = F.coalesce(v_array(_f(v, "line_items")), F.array())
+    lines = F.coalesce(f.array("line_items"), F.array())
 
     def bad_q(e: Column) -> Column:
         q = v_field(e, "$.quantity")
@@ -121,7 +139,7 @@ def _webhook_checks(webhooks: DataFrame, secret: bytes | None) -> DataFrame:
         .when(F.coalesce(any_bad_amount, F.lit(False)), "bad_amount")
         .when(F.exists(lines, bad_q), "bad_quantity")
     )
-    return w.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    return f.df.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
 
 
 def webhook_rejects(webhooks: DataFrame, secret: bytes | None = DEFAULT_SECRET) -> DataFrame:
@@ -129,27 +147,23 @@ def webhook_rejects(webhooks: DataFrame, secret: bytes | None = DEFAULT_SECRET)
     return _webhook_checks(webhooks, secret).select("seq", "received_at", "accepted", "reason")
 
 
-def _shipping_name(addr: Column) -> Column:
-    first = F.coalesce(_truthy_text(_f(addr, "firstName")), _truthy_text(_f(addr, "first_name")))
-    last = F.coalesce(_truthy_text(_f(addr, "lastName")), _truthy_text(_f(addr, "last_name")))
+def _shipping_name(f: "Fields", prefix: str = "a_") -> Column:
+    first = F.coalesce(f.truthy_text(f"{prefix}firstName"), f.truthy_text(f"{prefix}first_name"))
+    last = F.coalesce(f.truthy_text(f"{prefix}lastName"), f.truthy_text(f"{prefix}last_name"))
     return _strip(F.concat_ws(" ", first, last))
 
 
-def _address(addr: Column, camel: bool) -> Column:
-    names = [f.name for f in ADDRESS.fields]
-    camel_names = {
-        "first_name": "firstName", "last_name": "lastName", "province_code": "provinceCode", "country_code": "countryCodeV2",
-    }
-    fields = [v_text(_f(addr, camel_names.get(n, n) if camel else n)).alias(n) for n in names]
-    return F.when(v_type(addr).startswith("OBJECT"), F.struct(*fields))
+def _address(f: "Fields", camel: bool) -> Column:
+    fields = [f.text(f"a_{CAMEL.get(n, n) if camel else n}").alias(n) for n in ADDRESS_KEYS]
+    return F.when(v_is_object(f.v("address")), F.struct(*fields))
 
 
-def _tags(t: Column) -> Column:
-    as_list = F.transform(F.coalesce(v_array(t), F.array()), lambda x: v_text(x))
-    pieces = F.filter(F.transform(F.split(v_text(t), ","), lambda x: _strip(x)), lambda x: x != "")
+def _tags(f: "Fields", n: str = "tags") -> Column:
+    as_list = F.transform(F.coalesce(f.array(n), F.array()), lambda x: v_text(x))
+    pieces = F.filter(F.transform(F.split(f.text(n), ","), lambda x: _strip(x)), lambda x: x != "")
     return (
-        F.when(v_type(t).startswith("ARRAY"), as_list)
-        .when((v_type(t) == "STRING") & v_truthy(t), pieces)
+        F.when(f.array(n).isNotNull(), as_list)
+        .when((f.t(n) == "STRING") & f.truthy(n), pieces)
         .otherwise(F.array().cast("array<string>"))
     )
 
@@ -160,69 +174,63 @@ def _item_count(lines: Column, key: str = "quantity") -> Column:
     ).cast("int")
 
 
-def _created(created: Column, received: Column) -> tuple[Column, Column]:
-    ts = _ts(created)
-    day = F.when(ts.isNotNull(), F.substring(v_text(created), 1, 10).try_cast("date"))
+def _created(f: "Fields", n: str, received: Column) -> tuple[Column, Column]:
+    ts = f.ts(n)
+    day = F.when(ts.isNotNull(), F.substring(f.text(n), 1, 10).try_cast("date"))
     return F.coalesce(ts, received), F.coalesce(day, utc_date(received))
 
 
+def _first_truthy_decimal(f: "Fields", *names: str) -> Column:
+    return F.coalesce(*[F.when(f.truthy(n), f.decimal(n)) for n in names], F.lit(0).cast(MONEY)).cast(MONEY)
+
+
 def normalize_webhook_versions(webhooks: DataFrame, secret: bytes | None = DEFAULT_SECRET) -> DataFrame:
     """Accepted webhook messages as canonical order versions (all stored columns + lines)."""
     acc = _webhook_checks(webhooks, secret).where("accepted")
-    v = F.col("_v")
-    fulf = F.coalesce(v_array(_f(v, "fulfillments")), F.array())
+    f = Fields.over(WEBHOOK_PATHS, WEBHOOK_CONTAINERS)
+    fulf = F.coalesce(f.array("fulfillments"), F.array())
     last_f = F.try_element_at(fulf, F.lit(-1))
-    lines = F.coalesce(v_array(_f(v, "line_items")), F.array())
-    total = F.coalesce(
-        F.when(v_truthy(_f(v, "current_total_price")), v_decimal(_f(v, "current_total_price"))),
-        F.when(v_truthy(_f(v, "total_price")), v_decimal(_f(v, "total_price"))),
-        F.lit(0).cast(MONEY),
-    ).cast(MONEY)
-    subtotal = F.coalesce(
-        F.when(v_truthy(_f(v, "current_subtotal_price")), v_decimal(_f(v, "current_subtotal_price"))),
-        F.when(v_truthy(_f(v, "subtotal_price")), v_decimal(_f(v, "subtotal_price"))),
-        F.lit(0).cast(MONEY),
-    ).cast(MONEY)
-    created_at, created_day = _created(_f(v, "created_at"), F.col("received_at"))
+    lines = F.coalesce(f.array("line_items"), F.array())
+    total = _first_truthy_decimal(f, "current_total_price", "total_price")
+    subtotal = _first_truthy_decimal(f, "current_subtotal_price", "subtotal_price")
+    created_at, created_day = _created(f, "created_at", F.col("received_at"))
     delivered = F.exists(
         fulf, lambda e: F.coalesce(F.lower(v_text(v_field(e, "$.shipment_status"))) == "delivered", F.lit(False))
     )
-    ship_first = F.try_element_at(F.coalesce(v_array(_f(v, "shipping_lines")), F.array()), F.lit(1))
-    addr = _f(v, "shipping_address")
     return acc.select(
         "seq",
         F.lit(0).alias("position"),
         F.lit("webhook").alias("feed"),
         "received_at",
-        _id_text(_f(v, "id")).alias("order_key"),
-        F.coalesce(_truthy_text(_f(v, "order_number")), _truthy_text(_f(v, "name")), F.lit("")).alias("order_number"),
-        _shipping_name(F.coalesce(addr, F.parse_json(F.lit("{}")))).alias("customer_name"),
-        v_text(_f(v, "email")).alias("customer_email"),
-        _address(addr, camel=False).alias("shipping_address"),
+        f.id_text("id").alias("order_key"),
+        F.coalesce(f.truthy_text("order_number"), f.truthy_text("name"), F.lit("")).alias("order_number"),
+        _shipping_name(f).alias("customer_name"),
+        f.text("email").alias("customer_email"),
+        _address(f, camel=False).alias("shipping_address"),
         total.alias("total_price"),
         subtotal.alias("subtotal_price"),
         total.alias("current_total_price"),
         F.lit(0).cast(MONEY).alias("refunds_total"),
-        F.coalesce(_truthy_text(_f(v, "currency")), F.lit("USD")).alias("currency"),
-        F.upper(F.coalesce(_truthy_text(_f(v, "financial_status")), F.lit("UNKNOWN"))).alias("financial_status"),
-        F.upper(F.coalesce(_truthy_text(_f(v, "fulfillment_status")), F.lit("UNFULFILLED"))).alias("fulfillment_status"),
+        F.coalesce(f.truthy_text("currency"), F.lit("USD")).alias("currency"),
+        F.upper(F.coalesce(f.truthy_text("financial_status"), F.lit("UNKNOWN"))).alias("financial_status"),
+        F.upper(F.coalesce(f.truthy_text("fulfillment_status"), F.lit("UNFULFILLED"))).alias("fulfillment_status"),
         F.when(delivered, F.lit("DELIVERED")).alias("delivery_status"),
-        v_text(_f(v, "source_name")).alias("source_name"),
-        v_text(v_field(ship_first, "$.title")).alias("shipping_method"),
+        f.text("source_name").alias("source_name"),
+        f.text("ship_title").alias("shipping_method"),
         v_text(v_field(last_f, "$.tracking_company")).alias("tracking_company"),
         v_text(v_field(last_f, "$.tracking_number")).alias("tracking_number"),
         v_text(v_field(last_f, "$.tracking_url")).alias("tracking_url"),
-        _tags(_f(v, "tags")).alias("tags"),
+        _tags(f).alias("tags"),
         _item_count(lines).alias("item_count"),
         created_at.alias("created_at"),
         created_day.alias("created_day"),
         F.col("received_at").alias("updated_at"),
-        _ts(_f(v, "updated_at")).alias("source_updated_at"),
-        _ts(_f(v, "processed_at")).alias("processed_at"),
-        _ts(_f(v, "cancelled_at")).alias("cancelled_at"),
-        _ts(_f(v, "closed_at")).alias("closed_at"),
+        f.ts("updated_at").alias("source_updated_at"),
+        f.ts("processed_at").alias("processed_at"),
+        f.ts("cancelled_at").alias("cancelled_at"),
+        f.ts("closed_at").alias("closed_at"),
         F.col("received_at").alias("synced_at"),
-        v_truthy(_f(v, "cancelled_at")).alias("cancelled_flag"),
+        f.truthy("cancelled_at").alias("cancelled_flag"),
         lines.alias("lines"),
     )
 
@@ -240,7 +248,7 @@ def _walked_pages(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataF
     p = pages.withColumn("_v", parse_json("body"))
     v = F.col("_v")
     errors = v_array(_f(v, "errors"))
-    bad = ~F.coalesce(v_type(v).startswith("OBJECT"), F.lit(False)) | F.coalesce(F.array_size(errors) > 0, F.lit(False))
+    bad = ~v_is_object(v) | F.coalesce(F.array_size(errors) > 0, F.lit(False))
     has_next = v_truthy(_f(v, "data.orders.pageInfo.hasNextPage"))
     nodes = v_array(_f(v, "data.orders.nodes"))
     p = p.select(
@@ -265,10 +273,29 @@ def _walked_pages(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataF
     )
 
 
-def _money(node: Column, key: str) -> tuple[Column, Column]:
-    m = _f(node, f"{key}.shopMoney")
-    amount = F.coalesce(F.when(v_truthy(_f(m, "amount")), v_decimal(_f(m, "amount"))), F.lit(0).cast(MONEY)).cast(MONEY)
-    return amount, F.coalesce(_truthy_text(_f(m, "currencyCode")), F.lit("USD"))
+PAGED_PATHS = {
+    **{k: f"$.{k}" for k in (
+        "legacyResourceId", "id", "name", "email", "sourceName", "tags", "createdAt", "updatedAt", "processedAt",
+        "cancelledAt", "closedAt", "displayFinancialStatus", "displayFulfillmentStatus",
+    )},
+    "display_name": "$.customer.displayName",
+    "ship_title": "$.shippingLine.title",
+    "total": "$.currentTotalPriceSet.shopMoney.amount",
+    "currency": "$.currentTotalPriceSet.shopMoney.currencyCode",
+    "subtotal": "$.currentSubtotalPriceSet.shopMoney.amount",
+    "refunded": "$.totalRefundedSet.shopMoney.amount",
+    **{f"a_{CAMEL.get(k, k)}": f"$.shippingAddress.{CAMEL.get(k, k)}" for k in ADDRESS_KEYS},
+    "a_first_name": "$.shippingAddress.first_name",
+    "a_last_name": "$.shippingAddress.last_name",
+    "address": "$.shippingAddress",
+    "fulfillments": "$.fulfillments",
+    "line_items": "$.lineItems.nodes",
+}
+PAGED_CONTAINERS = {"address", "fulfillments", "line_items"}
+
+
+def _money(f: "Fields", n: str) -> Column:
+    return F.coalesce(F.when(f.truthy(n), f.decimal(n)), F.lit(0).cast(MONEY)).cast(MONEY)
 
 
 def normalize_paged_versions(
@@ -285,53 +312,47 @@ def normalize_paged_versions(
     nodes = taken.select(
         "seq", "received_at", F.posexplode(F.coalesce(v_array(_f(F.col("_v"), "data.orders.nodes")), F.array())).alias("position", "_n")
     )
-    n = F.col("_n")
-    total, currency = _money(n, "currentTotalPriceSet")
-    subtotal, _ = _money(n, "currentSubtotalPriceSet")
-    refunded, _ = _money(n, "totalRefundedSet")
-    fulf = F.coalesce(v_array(_f(n, "fulfillments")), F.array())
+    f = Fields(nodes, "_n", PAGED_PATHS, PAGED_CONTAINERS)
+    fulf = F.coalesce(f.array("fulfillments"), F.array())
     last_f = F.try_element_at(fulf, F.lit(-1))
     info = F.try_element_at(F.coalesce(v_array(v_field(last_f, "$.trackingInfo")), F.array()), F.lit(1))
-    lines = F.coalesce(v_array(_f(n, "lineItems.nodes")), F.array())
-    created_at, created_day = _created(_f(n, "createdAt"), F.col("received_at"))
-    addr = _f(n, "shippingAddress")
-    return nodes.select(
+    lines = F.coalesce(f.array("line_items"), F.array())
+    created_at, created_day = _created(f, "createdAt", F.col("received_at"))
+    total = _money(f, "total")
+    return f.df.select(
         "seq",
         F.col("position").cast("int").alias("position"),
         F.lit("pull").alias("feed"),
         "received_at",
-        F.coalesce(_truthy_text(_f(n, "legacyResourceId")), _id_text(_f(n, "id"))).alias("order_key"),
-        F.regexp_replace(F.coalesce(_truthy_text(_f(n, "name")), F.lit("")), "^#+", "").alias("order_number"),
-        F.coalesce(
-            _truthy_text(_f(n, "customer.displayName")),
-            _shipping_name(F.coalesce(addr, F.parse_json(F.lit("{}")))),
-        ).alias("customer_name"),
-        v_text(_f(n, "email")).alias("customer_email"),
-        _address(addr, camel=True).alias("shipping_address"),
+        F.coalesce(f.truthy_text("legacyResourceId"), f.id_text("id")).alias("order_key"),
+        F.regexp_replace(F.coalesce(f.truthy_text("name"), F.lit("")), "^#+", "").alias("order_number"),
+        F.coalesce(f.truthy_text("display_name"), _shipping_name(f)).alias("customer_name"),
+        f.text("email").alias("customer_email"),
+        _address(f, camel=True).alias("shipping_address"),
         total.alias("total_price"),
-        subtotal.alias("subtotal_price"),
+        _money(f, "subtotal").alias("subtotal_price"),
         total.alias("current_total_price"),
-        refunded.alias("refunds_total"),
-        currency.alias("currency"),
-        F.coalesce(_truthy_text(_f(n, "displayFinancialStatus")), F.lit("UNKNOWN")).alias("financial_status"),
-        F.coalesce(_truthy_text(_f(n, "displayFulfillmentStatus")), F.lit("UNFULFILLED")).alias("fulfillment_status"),
+        _money(f, "refunded").alias("refunds_total"),
+        F.coalesce(f.truthy_text("currency"), F.lit("USD")).alias("currency"),
+        F.coalesce(f.truthy_text("displayFinancialStatus"), F.lit("UNKNOWN")).alias("financial_status"),
+        F.coalesce(f.truthy_text("displayFulfillmentStatus"), F.lit("UNFULFILLED")).alias("fulfillment_status"),
         F.lit(None).cast("string").alias("delivery_status"),
-        v_text(_f(n, "sourceName")).alias("source_name"),
-        v_text(_f(n, "shippingLine.title")).alias("shipping_method"),
+        f.text("sourceName").alias("source_name"),
+        f.text("ship_title").alias("shipping_method"),
         v_text(v_field(info, "$.company")).alias("tracking_company"),
         v_text(v_field(info, "$.number")).alias("tracking_number"),
         v_text(v_field(info, "$.url")).alias("tracking_url"),
-        _tags(_f(n, "tags")).alias("tags"),
+        _tags(f).alias("tags"),
         _item_count(lines).alias("item_count"),
         created_at.alias("created_at"),
         created_day.alias("created_day"),
         F.col("received_at").alias("updated_at"),
-        _ts(_f(n, "updatedAt")).alias("source_updated_at"),
-        _ts(_f(n, "processedAt")).alias("processed_at"),
-        _ts(_f(n, "cancelledAt")).alias("cancelled_at"),
-        _ts(_f(n, "closedAt")).alias("closed_at"),
+        f.ts("updatedAt").alias("source_updated_at"),
+        f.ts("processedAt").alias("processed_at"),
+        f.ts("cancelledAt").alias("cancelled_at"),
+        f.ts("closedAt").alias("closed_at"),
         F.col("received_at").alias("synced_at"),
-        v_truthy(_f(n, "cancelledAt")).alias("cancelled_flag"),
+        f.truthy("cancelledAt").alias("cancelled_flag"),
         lines.alias("lines"),
     )
 
@@ -390,12 +411,11 @@ def upsert_orders(stored: DataFrame, versions: DataFrame) -> DataFrame:
     )
     keyed = last.join(stored.select("order_key", "order_id"), "order_key", "left")
     base = stored.agg(F.coalesce(F.max("order_id"), F.lit(0)).alias("_base"))
-    new = with_sequential_ids(
-        keyed.where(F.col("order_id").isNull()).drop("order_id").crossJoin(base),
-        [F.col("_first.seq"), F.col("_first.position")],
-        "order_id",
-        F.col("_base"),
-    ).drop("_base")
+    new = with_arrival_ids(
+        keyed.where(F.col("order_id").isNull()).drop("order_id")
+        .withColumn("_fseq", F.col("_first.seq")).withColumn("_fpos", F.col("_first.position")),
+        "order_id", base, ["_fpos"], seq="_fseq",
+    ).drop("_fseq", "_fpos")
     changed = keyed.where(F.col("order_id").isNotNull()).withColumn("created", F.lit(False)).unionByName(
         new.withColumn("created", F.lit(True))
     )
@@ -411,37 +431,50 @@ def upsert_orders(stored: DataFrame, versions: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- lines
 
 
+LINE_PATHS = {
+    "legacyResourceId": "$.legacyResourceId",
+    "id": "$.id",
+    "title": "$.title",
+    "variant_title": "$.variant_title",
+    "variantTitle": "$.variantTitle",
+    "sku": "$.sku",
+    "quantity": "$.quantity",
+    "price": "$.price",
+    "unit_price": "$.originalUnitPriceSet.shopMoney.amount",
+    "product_id": "$.product.id",
+    "variant_id": "$.variant.id",
+    "image_url": "$.image.url",
+    "vendor": "$.product.vendor",
+}
+
+
 def explode_line_items(versions: DataFrame) -> DataFrame:
     """One row per line element of every version, with its typed fields."""
     ex = versions.select(
         "seq", "position", "order_key", "received_at", F.posexplode("lines").alias("line_position", "_e")
     )
-    e = F.col("_e")
-    price = F.coalesce(
-        v_decimal(v_field(e, "$.price")),
-        v_decimal(v_field(e, "$.originalUnitPriceSet.shopMoney.amount")),
-        F.lit(0).cast(MONEY),
-    ).cast(MONEY)
-    return ex.select(
+    f = Fields(ex, "_e", LINE_PATHS)
+    price = F.coalesce(f.decimal("price"), f.decimal("unit_price"), F.lit(0).cast(MONEY)).cast(MONEY)
+    return f.df.select(
         "seq",
         "position",
         F.col("line_position").cast("int").alias("line_position"),
         "order_key",
         "received_at",
         F.coalesce(
-            _truthy_text(v_field(e, "$.legacyResourceId")),
-            F.when(v_truthy(v_field(e, "$.id")), _id_text(v_field(e, "$.id"))),
+            f.truthy_text("legacyResourceId"),
+            F.when(f.truthy("id"), f.id_text("id")),
             F.col("line_position").cast("string"),
         ).alias("line_key"),
-        v_text(v_field(e, "$.title")).alias("title"),
-        F.coalesce(_truthy_text(v_field(e, "$.variant_title")), v_text(v_field(e, "$.variantTitle"))).alias("variant_title"),
-        v_text(v_field(e, "$.sku")).alias("sku"),
-        F.coalesce(F.nullif(v_integral(v_field(e, "$.quantity")), F.lit(0)), F.lit(1)).cast("int").alias("quantity"),
+        f.text("title").alias("title"),
+        F.coalesce(f.truthy_text("variant_title"), f.text("variantTitle")).alias("variant_title"),
+        f.text("sku").alias("sku"),
+        F.coalesce(F.nullif(f.integral("quantity"), F.lit(0)), F.lit(1)).cast("int").alias("quantity"),
         price.alias("price"),
-        F.coalesce(_truthy_text(v_field(e, "$.product.id")), F.lit("")).alias("source_product_id"),
-        F.coalesce(_truthy_text(v_field(e, "$.variant.id")), F.lit("")).alias("source_variant_id"),
-        v_text(v_field(e, "$.image.url")).alias("image_url"),
-        v_text(v_field(e, "$.product.vendor")).alias("vendor"),
+        F.coalesce(f.truthy_text("product_id"), F.lit("")).alias("source_product_id"),
+        F.coalesce(f.truthy_text("variant_id"), F.lit("")).alias("source_variant_id"),
+        f.text("image_url").alias("image_url"),
+        f.text("vendor").alias("vendor"),
     )
 
 
@@ -464,12 +497,12 @@ def upsert_line_items(stored_lines: DataFrame, merged_orders: DataFrame, batch_l
         keys, "order_key", "left"
     )
     base = stored_lines.agg(F.coalesce(F.max("line_id"), F.lit(0)).alias("_base"))
-    new = with_sequential_ids(
-        j.where(F.col("line_id").isNull()).drop("line_id").crossJoin(base),
-        [F.col("_first.seq"), F.col("_first.position"), F.col("_first.line_position")],
-        "line_id",
-        F.col("_base"),
-    ).drop("_base")
+    new = with_arrival_ids(
+        j.where(F.col("line_id").isNull()).drop("line_id")
+        .withColumn("_fseq", F.col("_first.seq")).withColumn("_fpos", F.col("_first.position"))
+        .withColumn("_flp", F.col("_first.line_position")),
+        "line_id", base, ["_fpos", "_flp"], seq="_fseq",
+    ).drop("_fseq", "_fpos", "_flp")
     changed = j.where(F.col("line_id").isNotNull()).unionByName(new)
     cols = ["line_id", "order_id", "line_key", *LINE_FIELDS]
     changed = changed.select("order_key", "line_id", "order_id", "line_key", *[F.col(f"_r.{c}").alias(c) for c in LINE_FIELDS])
@@ -505,8 +538,10 @@ def create_tasks(
     routed = fresh.withColumn("sku_norm", normalize_sku("_r.sku")).join(m, "sku_norm", "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     base = stored_tasks.agg(F.coalesce(F.max("task_id"), F.lit(0)).alias("_base"))
-    rows = routed.crossJoin(base).select(
-        "task_key", "order_id", "line_id", "_first", "_base",
+    rows = routed.select(
+        "task_key", "order_id", "line_id",
+        F.col("_first.seq").alias("_fseq"), F.col("_first.position").alias("_fpos"),
+        F.col("_first.line_position").alias("_flp"),
         F.nullif(F.col("sku_norm"), F.lit("")).alias("supplier_item_id"),
         F.when(hit, F.col("_url")).alias("supplier_url"),
         F.col("_r.quantity").alias("quantity"),
@@ -520,7 +555,5 @@ def create_tasks(
         F.col("_r.received_at").alias("created_at"),
         F.col("_r.received_at").alias("updated_at"),
     )
-    rows = with_sequential_ids(
-        rows, [F.col("_first.seq"), F.col("_first.position"), F.col("_first.line_position")], "task_id", F.col("_base")
-    )
+    rows = with_arrival_ids(rows, "task_id", base, ["_fpos", "_flp"], seq="_fseq")
     return rows.select(*stored_tasks.columns)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropyard.functions.columns import DEFAULT_AS_OF, as_timestamp
-from dropyard.functions.variant import parse_json, v_field, v_integral, v_text, v_truthy
+from dropyard.functions.variant import Fields, parse_json
 
 CURRENT_FIELDS = {
     "current_task_id": "task_id",
@@ -23,32 +23,33 @@ CURRENT_FIELDS = {
 }
 
 
+HEARTBEAT_PATHS = {k: f"$.{k}" for k in (
+    "action", "error", "task_id", "order_number", "customer_name", "product_name", "task_state", "clear_current_task",
+)}
+
+
 def parse_heartbeats(beats: DataFrame) -> DataFrame:
     """Typed heartbeat fields; an unparseable body acts as an empty object."""
     v = F.coalesce(parse_json("body"), F.parse_json(F.lit("{}")))
-    b = beats.select("seq", "received_at", "worker_id", v.alias("_v"))
-
-    def f(k: str) -> Column:
-        return v_field(F.col("_v"), f"$.{k}")
-
-    is_clear = v_truthy(f("clear_current_task"))
+    f = Fields(beats.select("seq", "received_at", "worker_id", v.alias("_v")), "_v", HEARTBEAT_PATHS)
+    is_clear = f.truthy("clear_current_task")
     action = (
-        F.when(f("action").isNotNull(), v_text(f("action")))
+        F.when(f.v("action").isNotNull(), f.text("action"))
         .when(is_clear, F.lit("Worker idle"))
         .otherwise(F.lit("Heartbeat"))
     )
-    return b.select(
+    return f.df.select(
         "seq",
         "received_at",
         "worker_id",
         is_clear.alias("is_clear"),
         action.alias("action"),
-        v_text(f("error")).alias("error"),
-        v_integral(f("task_id")).alias("task_id"),
-        v_text(f("order_number")).alias("order_number"),
-        v_text(f("customer_name")).alias("customer_name"),
-        v_text(f("product_name")).alias("product_name"),
-        v_text(f("task_state")).alias("task_state"),
+        f.text("error").alias("error"),
+        f.integral("task_id").alias("task_id"),
+        f.text("order_number").alias("order_number"),
+        f.text("customer_name").alias("customer_name"),
+        f.text("product_name").alias("product_name"),
+        f.text("task_state").alias("task_state"),
     )
 
 

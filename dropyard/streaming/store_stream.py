@@ -36,7 +36,7 @@ from dropyard.schemas import (
     SHOP_ORDERS,
     TASK_UPDATES,
 )
-from dropyard.sources.store import BatchLog, TableStore, is_file, list_dirs, materialize
+from dropyard.sources.store import BatchLog, TableStore, is_file, list_dirs, materialize, release_kept
 from dropyard.sources.tables import read_table
 
 SEEN = StructType([StructField("feed", StringType()), StructField("seq", LongType())])
@@ -214,6 +214,7 @@ class StoreStream:
             self.log.append("dashboard", row.withColumn("batch_id", F.lit(batch_id)), batch_id)
         self.log.append("seen", fresh.select("feed", "seq"), batch_id)
         self.log.append("commits", spark.range(1).select(F.lit(batch_id).alias("batch_id")), batch_id)
+        release_kept()
 
     # ------------------------------------------------------------------ stream
 
