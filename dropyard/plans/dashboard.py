@@ -17,13 +17,6 @@ def headline(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) ->
     )
 
 
-def _ledger(spark: SparkSession, data_dir: str, t: Tables) -> DataFrame:
-    from dropyard.operators import history as H
-    from dropyard.plans.ingest import _both_feeds
-
-    return H.sync_run_ledger(t.order_pages, _both_feeds(spark, data_dir), t.shop_orders)
-
-
 def dashboard(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The operator dashboard in one row, all parts read from one version of the tables."""
     from pyspark.sql import functions as F
@@ -43,8 +36,7 @@ def dashboard(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) ->
     recent = R.recent_orders(t.shop_orders, t.purchase_tasks).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "order_id"))), lambda x: x["order_id"]).alias("recent_order_ids")
     )
-    last = H.last_sync(_ledger(spark, data_dir, t)).select(F.col("status").alias("last_sync_status"))
-    last = last.unionByName(spark.createDataFrame([], last.schema)).agg(F.max("last_sync_status").alias("last_sync_status"))
+    last = H.last_run_status(t.order_pages).agg(F.max("status").alias("last_sync_status"))
     folded = W.fold_heartbeats(t.worker_heartbeats)
     online = W.worker_liveness(folded, as_of, 120).agg(F.count_if("online").alias("online_workers"))
     current = W.current_task(folded, t.purchase_tasks, t.hidden_entries).agg(
@@ -87,10 +79,9 @@ def purchasing_status(spark: SparkSession, data_dir: str) -> DataFrame:
     unmapped = Q.unmapped_lines(t.order_lines, t.shop_orders, t.products, t.hidden_entries).agg(
         F.count(F.lit(1)).alias("unmapped_lines")
     )
-    last = H.last_sync(_ledger(spark, data_dir, t)).select(
-        F.col("run_id").alias("last_sync_run_id"), F.col("status").alias("last_sync_status")
+    last = H.last_run_status(t.order_pages).agg(
+        F.max("run_id").alias("last_sync_run_id"), F.max("status").alias("last_sync_status")
     )
-    last = last.agg(F.max("last_sync_run_id").alias("last_sync_run_id"), F.max("last_sync_status").alias("last_sync_status"))
     latest = R.latest_tasks(t.purchase_tasks, t.order_lines, t.shop_orders).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "task_id"))), lambda x: x["task_id"]).alias("latest_task_ids")
     )
