@@ -184,9 +184,15 @@ def _first_truthy_decimal(f: "Fields", *names: str) -> Column:
     return F.coalesce(*[F.when(f.truthy(n), f.decimal(n)) for n in names], F.lit(0).cast(MONEY)).cast(MONEY)
 
 
-def normalize_webhook_versions(webhooks: DataFrame, secret: bytes | None = DEFAULT_SECRET) -> DataFrame:
-    """Accepted webhook messages as canonical order versions (all stored columns + lines)."""
-    acc = _webhook_checks(webhooks, secret).where("accepted")
+def normalize_webhook_versions(
+    webhooks: DataFrame | None, secret: bytes | None = DEFAULT_SECRET, checked: DataFrame | None = None
+) -> DataFrame:
+    """Accepted webhook messages as canonical order versions (all stored columns + lines).
+
+    ``checked`` may carry the output of the quarantine checks when a job has
+    computed them already, so the bodies are parsed once.
+    """
+    acc = (checked if checked is not None else _webhook_checks(webhooks, secret)).where("accepted")
     f = Fields.over(WEBHOOK_PATHS, WEBHOOK_CONTAINERS)
     fulf = F.coalesce(f.array("fulfillments"), F.array())
     last_f = F.try_element_at(fulf, F.lit(-1))
@@ -376,7 +382,12 @@ def order_versions(
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.where(F.col("order_key").isNotNull() & (F.col("order_key") != ""))
+    return with_keys(out)
+
+
+def with_keys(versions: DataFrame) -> DataFrame:
+    """Versions whose order key is non-empty (an order without an id is rejected)."""
+    return versions.where(F.col("order_key").isNotNull() & (F.col("order_key") != ""))
 
 
 def union_order_feeds(versions: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dropyard.functions.columns import DEFAULT_AS_OF, as_timestamp
 from dropyard.functions.variant import Fields, parse_json
+from dropyard.sources.store import materialize
 
 CURRENT_FIELDS = {
     "current_task_id": "task_id",
@@ -65,8 +66,10 @@ def fold_heartbeats(beats: DataFrame) -> DataFrame:
 
     Repeated rows with one seq are copies, and every measure below (max_by,
     min_by, max) is unchanged by copies, so no de-duplication shuffle is needed.
+    The bodies are parsed once into a narrow checkpointed projection that the
+    three aggregations share, instead of parsing the largest log three times.
     """
-    p = parse_heartbeats(beats)
+    p = materialize(parse_heartbeats(beats))
     state = p.groupBy("worker_id").agg(
         F.max_by(F.struct("received_at", "action", "error"), "seq").alias("_last"),
         F.max(F.when(F.col("is_clear"), F.col("seq"))).alias("_last_clear"),

@@ -238,9 +238,10 @@ def ingest_order_webhooks(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     state = State.of(t)
     store = TableStore(spark, new_run_root(spark, "ingest_order_webhooks"))
-    checked = materialize(I._webhook_checks(t.order_webhooks, I.DEFAULT_SECRET).drop("_v"))
+    checked = materialize(I._webhook_checks(t.order_webhooks, I.DEFAULT_SECRET))
     store.write("webhooks_quarantine", checked.where(~F.col("accepted")).select(*t.order_webhooks.columns, "reason"), 1)
-    b = run_order_batch(state, t.order_webhooks, None)
+    versions = I.with_keys(I.normalize_webhook_versions(None, checked=checked))
+    b = run_order_batch(state, None, None, versions=versions)
     write_order_batch(store, b, state)
     return batch_summary(b)
 
