@@ -246,39 +246,50 @@ def normalize_webhook_versions(
 
 def read_order_pages(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
     """Which landed pages each pull run takes, following its stopping rules."""
-    return _walked_pages(pages, max_pages).select("seq", "run_id", "page_no", "taken", "run_failed", "node_count")
+    return page_walk(pages, max_pages).select("seq", "run_id", "page_no", "taken", "run_failed", "node_count")
 
 
-def _walked_pages(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
+def page_walk(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
+    """Narrow per-page walk decisions: index in the run, taken, run failed, failing index.
+
+    Only these small columns go through the per-run window; page bodies never
+    travel with it. Within a run pages are walked by (page_no, seq); a page that
+    is not an object or carries errors stops the run untaken (failed); otherwise
+    the walk stops after a page without a next page or after ``max_pages``.
+    """
     cap = min(max(int(max_pages or DEFAULT_MAX_PAGES), 1), 50)
-    p = pages.withColumn("_v", parse_json("body"))
-    v = F.col("_v")
-    errors = v_array(_f(v, "errors"))
-    bad = ~v_is_object(v) | F.coalesce(F.array_size(errors) > 0, F.lit(False))
-    has_next = v_truthy(_f(v, "data.orders.pageInfo.hasNextPage"))
-    nodes = v_array(_f(v, "data.orders.nodes"))
-    p = p.select(
-        "seq", "received_at", "run_id", "page_no", "_v",
+    v = parse_json("body")
+    p = pages.withColumn("_v", v)
+    errors = v_array(_f(F.col("_v"), "errors"))
+    bad = ~v_is_object(F.col("_v")) | F.coalesce(F.array_size(errors) > 0, F.lit(False))
+    has_next = v_truthy(_f(F.col("_v"), "data.orders.pageInfo.hasNextPage"))
+    flags = p.select(
+        "seq", "run_id", "page_no", "received_at",
         bad.alias("_bad"),
         (~bad & ~has_next).alias("_last"),
-        F.array_size(nodes).cast("int").alias("node_count"),
+        F.array_size(v_array(_f(F.col("_v"), "data.orders.nodes"))).cast("int").alias("node_count"),
     )
-    # Pages of one run are few (a pull stops at 50); the walk needs their rank.
     idx = F.row_number().over(Window.partitionBy("run_id").orderBy("page_no", "seq"))
-    p = p.withColumn("_idx", idx)
+    flags = flags.withColumn("_idx", idx)
     run = Window.partitionBy("run_id")
     big = F.lit(1 << 30)
     first_bad = F.coalesce(F.min(F.when(F.col("_bad"), F.col("_idx"))).over(run), big)
     first_last = F.coalesce(F.min(F.when(F.col("_last"), F.col("_idx"))).over(run), big)
     stop = F.least(first_last, F.lit(cap))
-    return p.select(
-        "*",
+    return flags.select(
+        "seq", "run_id", "page_no", "received_at", "node_count", "_idx",
         ((F.col("_idx") < first_bad) & (F.col("_idx") <= stop)).alias("taken"),
         (first_bad <= stop).alias("run_failed"),
         F.when(first_bad <= stop, first_bad).alias("_fail_idx"),
     )
 
 
+def _walked_pages(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
+    """Pages with their parsed body (``_v``) and walk decisions, joined on seq."""
+    walk = page_walk(pages, max_pages).drop("run_id", "page_no", "received_at")
+    return pages.withColumn("_v", parse_json("body")).join(walk, "seq")
+
+
 PAGED_PATHS = {
     **{k: f"$.{k}" for k in (
         "legacyResourceId", "id", "name", "email", "sourceName", "tags", "createdAt", "updatedAt", "processedAt",
