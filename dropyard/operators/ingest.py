@@ -257,18 +257,26 @@ def page_walk(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame
     is not an object or carries errors stops the run untaken (failed); otherwise
     the walk stops after a page without a next page or after ``max_pages``.
     """
-    cap = min(max(int(max_pages or DEFAULT_MAX_PAGES), 1), 50)
-    v = parse_json("body")
-    p = pages.withColumn("_v", v)
+    return walk_flags(page_flags(pages), max_pages)
+
+
+def page_flags(pages: DataFrame) -> DataFrame:
+    """Per landed page: whether it stops its run as bad, or as the last page, and its node count."""
+    p = pages.withColumn("_v", parse_json("body"))
     errors = v_array(_f(F.col("_v"), "errors"))
     bad = ~v_is_object(F.col("_v")) | F.coalesce(F.array_size(errors) > 0, F.lit(False))
     has_next = v_truthy(_f(F.col("_v"), "data.orders.pageInfo.hasNextPage"))
-    flags = p.select(
+    return p.select(
         "seq", "run_id", "page_no", "received_at",
         bad.alias("_bad"),
         (~bad & ~has_next).alias("_last"),
         F.array_size(v_array(_f(F.col("_v"), "data.orders.nodes"))).cast("int").alias("node_count"),
     )
+
+
+def walk_flags(flags: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
+    """The stop rules over per-page flags (see ``page_walk``)."""
+    cap = min(max(int(max_pages or DEFAULT_MAX_PAGES), 1), 50)
     idx = F.row_number().over(Window.partitionBy("run_id").orderBy("page_no", "seq"))
     flags = flags.withColumn("_idx", idx)
     run = Window.partitionBy("run_id")
@@ -326,7 +334,12 @@ def normalize_paged_versions(
     taken = _walked_pages(pages, max_pages).where("taken")
     if skip_seqs is not None:
         taken = taken.join(skip_seqs.select("seq"), "seq", "left_anti")
-    nodes = taken.select(
+    return page_node_versions(taken)
+
+
+def page_node_versions(pages_with_body: DataFrame) -> DataFrame:
+    """Canonical order versions of every node of the given pages (``_v`` holds the parsed body)."""
+    nodes = pages_with_body.select(
         "seq", "received_at", F.posexplode(F.coalesce(v_array(_f(F.col("_v"), "data.orders.nodes")), F.array())).alias("position", "_n")
     )
     f = Fields(nodes, "_n", PAGED_PATHS, PAGED_CONTAINERS)
