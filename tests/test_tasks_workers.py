@@ -7,6 +7,8 @@ import datetime as dt
 import json
 import random
 
+import pytest
+
 from dropyard.operators import notifications as N
 from dropyard.operators import updates as U
 from dropyard.operators import workers as W
@@ -181,3 +183,24 @@ def test_read_marks_follow_action_order(spark):
     got = {r["notification_id"]: r["read_at"] for r in N.mark_read(notes, actions).collect()}
     norm = {k: (v.replace(tzinfo=dt.timezone.utc) if v.tzinfo is None else v) for k, v in got.items()}
     assert norm == {1: ts(4), 2: ts(3), 3: ts(2), 4: ts(3)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_fold_heartbeats_matches_sequential_fold_on_landed_log(spark, root, folder):
+    from dropyard.sources.tables import Tables
+
+    beats_df = Tables(spark, f"{root}/{folder}").worker_heartbeats
+    beats = [r.asDict() for r in beats_df.collect()]
+    for b in beats:
+        b["received_at"] = b["received_at"].replace(tzinfo=dt.timezone.utc) if b["received_at"].tzinfo is None else b["received_at"]
+    want = fold_in_python(beats)
+    got = {r["worker_id"]: r.asDict() for r in W.fold_heartbeats(beats_df).collect()}
+    assert set(got) == set(want)
+    for wid, row in want.items():
+        for k, v in row.items():
+            gv = got[wid][k]
+            if isinstance(gv, dt.datetime) and gv.tzinfo is None:
+                gv = gv.replace(tzinfo=dt.timezone.utc)
+            if k == "current_task_id" and v is not None and not isinstance(v, bool):
+                v = int(v) if float(v).is_integer() else v
+            assert gv == v, (wid, k, gv, v)
