@@ -324,3 +324,23 @@ def catalog_counts(products: DataFrame, loads: DataFrame) -> DataFrame:
     return table.crossJoin(skus).select(
         F.col("total_products").cast("bigint"), F.col("active_products").cast("bigint"), F.col("file_skus").cast("bigint")
     )
+
+
+def catalog_price_history(loads: DataFrame) -> DataFrame:
+    """Per SKU, every cleaned catalog row that changed its buy or sell price, in load order.
+
+    A SKU has at most one row per load position, so the per-SKU window is bounded
+    by the number of loads, not by the size of the catalog.
+    """
+    rows = _clean_with_flags(loads).where("_keep").select("sku", "load_id", "position", "received_at", "buy_price", "sell_price")
+    w = Window.partitionBy("sku").orderBy("received_at", "load_id", "position")
+    prev_buy = F.lag("buy_price").over(w)
+    prev_sell = F.lag("sell_price").over(w)
+    first = F.row_number().over(w) == 1
+    h = rows.select("*", prev_buy.alias("previous_buy_price"), prev_sell.alias("previous_sell_price"), first.alias("_first"))
+    changed = F.col("_first") | ~F.col("buy_price").eqNullSafe(F.col("previous_buy_price")) | ~F.col(
+        "sell_price"
+    ).eqNullSafe(F.col("previous_sell_price"))
+    return h.where(changed).select(
+        "sku", "load_id", "position", "received_at", "buy_price", "sell_price", "previous_buy_price", "previous_sell_price"
+    )

@@ -87,3 +87,38 @@ def test_clean_catalog_matches_python_rules(spark, root, folder):
     assert got == want
     got_report = {r["load_id"]: (r["error"], r["elements"], r["imported"], r["skipped"]) for r in C.import_report(loads).collect()}
     assert got_report == report
+
+
+def sell_prices(loads) -> dict:
+    out = {}
+    for load in loads:
+        try:
+            payload = json.loads(load["body"]) if load["body"] is not None else None
+        except ValueError:
+            continue
+        items = payload.get("products") if isinstance(payload, dict) else payload
+        if isinstance(items, list):
+            for pos, p in enumerate(items):
+                if isinstance(p, dict):
+                    out[(load["load_id"], pos)] = money(p.get("sell_price"))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_price_history_matches_python(spark, root, folder):
+    loads = Tables(spark, f"{root}/{folder}").catalog_loads
+    rows = loads.collect()
+    kept, _ = clean_in_python(rows)
+    sells = sell_prices(rows)
+    when = {r["load_id"]: r["received_at"] for r in rows}
+    last: dict = {}
+    want = []
+    for k in sorted(kept, key=lambda r: (when[r[0]], r[0], r[1])):
+        sku, buy, sell = k[2], k[6], sells[(k[0], k[1])]
+        if sku not in last or last[sku] != (buy, sell):
+            prev = last.get(sku, (None, None))
+            want.append((sku, k[0], k[1], buy, sell, prev[0], prev[1]))
+        last[sku] = (buy, sell)
+    cols = ["sku", "load_id", "position", "buy_price", "sell_price", "previous_buy_price", "previous_sell_price"]
+    got = sorted((tuple(r[c] for c in cols) for r in C.catalog_price_history(loads).collect()), key=repr)
+    assert got == sorted(want, key=repr)
