@@ -3,9 +3,9 @@
 Each document becomes its set of word shingles. Documents with equal sets are
 one class, and only one document per class goes further. Universal hash minima
 of the set form a signature; documents that agree on all minima of a band share
-a bucket. Inside a bucket, members are compared with two representatives first;
-members that this leaves in different components are then compared with each
-other. Signatures discard pairs that are clearly too different, and the full
+a bucket. Inside a bucket, members are compared with a few representatives
+first; those that this leaves in different components are then compared with all
+others. Signatures discard pairs that are clearly too different, and the full
 sets decide the rest, so that no link rests on an estimate.
 """
 
@@ -151,6 +151,37 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int,
     )
 
 
+def _apart(members: DataFrame, found: DataFrame, everyone: bool) -> DataFrame:
+    """Pairs of one bucket's members that are in different components so far.
+
+    One of a pair is outside the bucket's largest component; the other is any member
+    (``everyone``) or one that the bucket's hash picks from the largest component.
+    """
+    placed = staged(
+        members.select("bucket", "class_id")
+        .join(found.withColumnRenamed("node", "class_id"), "class_id", "left")
+        .select("bucket", "class_id", F.coalesce("component", "class_id").alias("component")),
+        "placed",
+    )
+    picked = F.min(F.struct(F.xxhash64("bucket", "class_id"), "class_id")).getField("class_id")
+    largest = staged(
+        placed.groupBy("bucket", "component")
+        .agg(F.count(F.lit(1)).alias("n"), picked.alias("picked"))
+        .groupBy("bucket")
+        .agg(F.count(F.lit(1)).alias("parts"), F.max(F.struct("n", "component", "picked")).alias("largest"))
+        .where("parts > 1")
+        .select("bucket", "largest.component", "largest.picked"),
+        "largest",
+    )
+    outside = placed.join(largest.withColumnRenamed("component", "_most"), "bucket").where("component <> _most")
+    if everyone:
+        others = placed.join(largest.select("bucket"), "bucket").toDF("bucket", "b", "_cb")
+        pairs = outside.withColumnRenamed("class_id", "a").join(others, "bucket").where("component <> _cb")
+    else:
+        pairs = outside.select(F.col("class_id").alias("a"), F.col("picked").alias("b"))
+    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
 def near_duplicates(
     documents: DataFrame,
     words: int = 5,
@@ -205,36 +236,16 @@ def near_duplicates(
     links = _confirmed(tested, classes, docs, words, similarity)
     found = connected_components(links)
 
-    placed = staged(
-        members.select("bucket", "class_id")
-        .join(found.withColumnRenamed("node", "class_id"), "class_id", "left")
-        .select("bucket", "class_id", F.coalesce("component", "class_id").alias("component")),
-        "placed",
-    )
-    open_buckets = staged(
-        placed.groupBy("bucket", "component")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("bucket")
-        .agg(F.count(F.lit(1)).alias("parts"), F.max(F.struct("n", "component")).getField("component").alias("largest"))
-        .where("parts > 1")
-        .select("bucket", "largest"),
-        "open",
-    )
-    left = placed.join(open_buckets, "bucket")
-    apart = (
-        left.where("component <> largest")
-        .select("bucket", F.col("class_id").alias("a"), F.col("component").alias("_ca"))
-        .join(left.select("bucket", F.col("class_id").alias("b"), F.col("component").alias("_cb")), "bucket")
-        .where("_ca <> _cb")
-        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        .distinct()
-        .join(tested, ["a", "b"], "left_anti")
-    )
-    more = _confirmed(apart, classes, docs, words, similarity)
-    groups = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    # What is still apart is first compared with one document of each bucket's largest group, then with all others.
+    for everyone in (False, True):
+        pairs = staged(_apart(members, found, everyone).join(tested, ["a", "b"], "left_anti"), "tested")
+        links = _confirmed(pairs, classes, docs, words, similarity)
+        tested = tested.union(pairs)
+        found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+
     by_set = (
         classes.select("set_key", "class_id")
-        .join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
+        .join(found.withColumnRenamed("node", "class_id"), "class_id", "left")
         .select("set_key", F.coalesce("component", "class_id").alias("_group"))
     )
     return (
