@@ -6,15 +6,25 @@ seen lately reach the tokenizer, many at once, which lets it use its threads.
 
 from __future__ import annotations
 
+import os
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 
+from pyspark import TaskContext
+
+
+
+def use_task_threads() -> None:
+    """Give the tokenizers library as many threads as Spark gives the task cores."""
+    task = TaskContext.get()
+    if task is not None:
+        os.environ.setdefault("RAYON_NUM_THREADS", str(task.cpus()))
 
 
 class PieceCache(dict):
     """Maps a piece to its ids as unsigned 32-bit numbers in the machine's byte order, little-endian on all Spark hosts."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int] | bytes]], limit: int = 300_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int] | bytes]], limit: int = 400_000):
         super().__init__()
         self._encode, self._limit = encode, limit
         self._older: dict[str, bytes] = {}
@@ -24,10 +34,13 @@ class PieceCache(dict):
         if len(self) > self._limit:
             self._older = dict(self)
             self.clear()
-        new = pieces - self.keys()
-        kept = new & self._older.keys()
-        self.update((p, self._older[p]) for p in kept)
-        asked = list(new - kept - {""})
+        asked = []
+        for piece in pieces:
+            if piece not in self:
+                if piece in self._older:
+                    self[piece] = self._older[piece]
+                elif piece:
+                    asked.append(piece)
         self[""] = b""
         for piece, ids in zip(asked, self._encode(asked) if asked else ()):
             self[piece] = ids if isinstance(ids, bytes) else array("I", ids).tobytes()

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dropyard.llm.piece_cache import PieceCache
+from dropyard.llm.piece_cache import PieceCache, use_task_threads
 
 MARK = "▁"  # stands for a space inside pieces
 _UNIGRAM = 1
@@ -27,6 +27,7 @@ class SentencePieceCodec:
     """Encodes and decodes as the SentencePiece model in ``path`` does."""
 
     def __init__(self, path: str):
+        use_task_threads()
         import sentencepiece
         from sentencepiece import sentencepiece_model_pb2
         from tokenizers import Tokenizer, decoders, models, normalizers
@@ -50,6 +51,10 @@ class SentencePieceCodec:
             [decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse()]
             + ([decoders.Strip(" ", 1, 0)] if rules.add_dummy_prefix else [])
         )
+        # What each id stands for; a byte piece such as <0x0A> is that byte.
+        self._surface = [
+            bytes([int(p.piece[3:5], 16)]) if p.type == _BYTE else p.piece.replace(MARK, " ").encode() for p in spec.pieces
+        ]
         self._characters = normalizers.Precompiled(rules.precompiled_charsmap) if rules.precompiled_charsmap else None
         self._squeeze, self._prefix = rules.remove_extra_whitespaces, rules.add_dummy_prefix
         # A piece with a mark after another character could span two words; texts are then encoded whole.
@@ -86,7 +91,14 @@ class SentencePieceCodec:
             yield np.frombuffer(ids, "<u4")
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:
-        return self._tokenizer.decode_batch([i.tolist() for i in ids], skip_special_tokens=False)
+        return [self._decode_one(i.tolist()) for i in ids]
+
+    def _decode_one(self, ids: list[int]) -> str:
+        try:
+            text = b"".join(map(self._surface.__getitem__, ids)).decode()
+        except (UnicodeDecodeError, IndexError):  # bytes that make no character, or unknown ids
+            return self._tokenizer.decode(ids, skip_special_tokens=False)
+        return text[1:] if self._prefix and text[:1] == " " else text
 
     def agrees(self, text: str | None) -> bool:
         """Whether the sentencepiece library gives every word of ``text`` the same ids."""
