@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropyard.llm import minhash, packing, queries
+from dropyard.llm.id_bits import without_ids
 from dropyard.llm.staging import staged
 
 
@@ -29,8 +30,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Documents without words stay, as they are duplicates of nothing.
     """
-    dropped = minhash.near_duplicates(docs, words=5, similarity=0.8).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    groups = minhash.near_duplicates(docs, words=5, similarity=0.8)
+    return without_ids(docs, staged(groups.where("not kept").select("doc_id"), "dropped"), "doc_id")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from dropyard.llm.components import connected_components
+from dropyard.llm.id_bits import with_ids
 from dropyard.llm.staging import staged
 
 #: 36 bands of 7 minima find a pair of similarity 0.8 with probability 0.9998,
@@ -131,17 +132,7 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int,
         "pairs",
     )
     ids = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
-    # Most texts are in no pair. Bits of hashed ids, in at most 2**21 rows, keep nearly all of those out of the shuffle.
-    bit = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 27))
-    bits = ids.groupBy(F.shiftright(bit, 6).alias("_word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))).alias("_bits")
-    )
-    wanted = (
-        docs.join(F.broadcast(bits), F.shiftright(bit, 6) == F.col("_word"))
-        .where(F.getbit("_bits", (bit % 64).cast("int")) == 1)
-        .select("doc_id", "text")
-    )
-    texts = staged(wanted.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
+    texts = staged(with_ids(docs, ids, "doc_id").dropDuplicates(["doc_id"]), "texts")
     return staged(
         likely.join(texts.toDF("a", "_ta"), "a")
         .join(texts.toDF("b", "_tb"), "b")
