@@ -10,6 +10,7 @@ pairs that the bound cannot rule out are computed exactly, in double precision.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,7 @@ BOUND = 4.0
 TILE = 1024
 
 
+@lru_cache(maxsize=8)
 def rotations(size: int, seed: int) -> np.ndarray:
     """Random orthogonal matrices side by side, with at least ``SIGNS * BANDS`` columns."""
     rng = np.random.default_rng([seed, size])
@@ -37,16 +39,13 @@ def rotations(size: int, seed: int) -> np.ndarray:
 
 def _coder(seed: int):
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[int, np.ndarray] = {}
         for batch in batches:
             rows = []
             for vector in batch["embedding"]:
                 x = np.asarray(vector, np.float64)
                 x = x / np.abs(x).max()  # so that squares neither overflow nor vanish
                 x /= np.linalg.norm(x)
-                if len(x) not in known:
-                    known[len(x)] = rotations(len(x), seed)
-                turned = x @ known[len(x)]
+                turned = x @ rotations(len(x), seed)
                 factor = np.abs(turned[: len(x)]).sum() / np.sqrt(len(x))
                 rows.append((x.tobytes(), np.packbits(turned[: SIGNS * BANDS] > 0).tobytes(), factor))
             out = pd.DataFrame(rows, columns=["unit", "code", "factor"])
@@ -74,8 +73,8 @@ def links_of(block: pd.DataFrame, cosine: float, seed: int) -> pd.DataFrame | No
     size = units.shape[1]
     codes = np.frombuffer(b"".join(block["code"]), np.uint8).reshape(len(block), -1)
     factor = block["factor"].to_numpy()
-    signs = np.sign(units @ rotations(size, seed)[:, :size])
-    estimate = signs @ (units @ rotations(size, seed)[:, :size]).T / (np.sqrt(size) * factor[:, None])
+    turned = units @ rotations(size, seed)[:, :size]
+    estimate = np.sign(turned) @ turned.T / (np.sqrt(size) * factor[:, None])
     error = np.sqrt(np.maximum(1 - factor**2, 0) / factor**2 / max(size - 1, 1))
     possible = estimate + BOUND * error[:, None] >= cosine
     a, b = np.nonzero(np.triu(possible | possible.T, 1))
@@ -104,7 +103,8 @@ def _comparer(cosine: float, seed: int):
         held = None  # rows of a tile may go on in the next batch
         for batch in batches:
             rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
-            same = (rows[keys].to_numpy()[1:] == rows[keys].to_numpy()[:-1]).all(axis=1)
+            tile = rows[keys].to_numpy()
+            same = (tile[1:] == tile[:-1]).all(axis=1)
             starts = [0, *(np.flatnonzero(~same) + 1)]
             found = [links_of(rows.iloc[i:j], cosine, seed) for i, j in zip(starts, starts[1:])]
             held = rows.iloc[starts[-1] :]
