@@ -7,6 +7,11 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
+def clamped(value: int | None, default: int, low: int, high: int) -> int:
+    """``value`` (``default`` when None) within ``low`` and ``high``."""
+    return min(max(int(default if value is None else value), low), high)
+
 from dropyard.schemas import MONEY
 
 # Every Unicode white-space character, plus the ASCII information separators

@@ -29,7 +29,7 @@ def with_sequential_ids(
     maximum id. The input is materialized once so that the numbering is stable.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    n = max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranked = (
         df.repartitionByRange(n, *cols)
         .sortWithinPartitions(*cols)
@@ -50,10 +50,6 @@ def with_sequential_ids(
     )
 
 
-def _bits(n: int) -> int:
-    return max(int(n).bit_length(), 1)
-
-
 def with_arrival_ids(
     df: DataFrame,
     id_col: str,
@@ -64,27 +60,7 @@ def with_arrival_ids(
     """Add ``id_col`` ordered by arrival (``seq`` then ``parts``), above a stored maximum.
 
     ``base`` is a one-row DataFrame with column ``_base`` (the largest id in use).
-    The id packs the seq offset within the batch and each part (a small
-    non-negative position) into one long: unique, increasing with arrival, and
-    computed row by row with no shuffle. The widths come from the batch's own
-    maxima; when the packed value would not fit in 63 bits the batch is numbered
-    densely by ``with_sequential_ids`` instead.
+    Ids are dense: the first new row gets the maximum plus 1.
     """
-    stats = df.agg(
-        F.min(seq).alias("_lo"), F.max(seq).alias("_hi"), *[F.max(p).alias(f"_m{i}") for i, p in enumerate(parts)],
-        *[F.min(p).alias(f"_n{i}") for i, p in enumerate(parts)],
-    ).crossJoin(base).collect()[0]
-    if stats["_lo"] is None:
-        return df.withColumn(id_col, F.lit(None).cast("bigint"))
-    widths = [_bits(stats[f"_m{i}"] or 0) for i in range(len(parts))]
-    total = sum(widths)
-    span = (int(stats["_hi"]) - int(stats["_lo"]) + 1) << total
-    start = int(stats["_base"] or 0)
-    negative = any((stats[f"_n{i}"] or 0) < 0 for i in range(len(parts)))
-    if negative or start + span + 1 >= (1 << 63) - 1:
-        order = [seq, *parts]
-        return with_sequential_ids(df, order, id_col, start)
-    packed = (F.col(seq) - F.lit(int(stats["_lo"]))).cast("bigint")
-    for p, w in zip(parts, widths):
-        packed = F.shiftleft(packed, w) + F.col(p).cast("bigint")
-    return df.withColumn(id_col, (F.lit(start + 1) + packed).cast("bigint"))
+    start = int(base.collect()[0][0] or 0)
+    return with_sequential_ids(df, [seq, *parts], id_col, start)

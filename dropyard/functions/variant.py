@@ -14,9 +14,15 @@ NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
 def parse_json(c: Column | str) -> Column:
-    """Parse JSON text (or UTF-8 bytes) into a VARIANT; NULL when it does not parse."""
+    """Parse JSON text (or UTF-8 bytes) into a VARIANT; NULL when the whole text is not one JSON value.
+
+    ``try_parse_json`` ignores what follows the first value, so the text is parsed as
+    the first element of an array that must end right after it.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    return F.try_parse_json(col)
+    framed = F.try_parse_json(F.concat(F.lit("["), col.cast("string"), F.lit(', "end"]')))
+    whole = (F.try_variant_get(framed, "$[1]", "string") == "end") & F.try_variant_get(framed, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(framed, "$[0]", "variant"))
 
 
 def v_field(v: Column, path: str) -> Column:

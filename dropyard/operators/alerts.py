@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dropyard.functions.columns import as_timestamp, normalize_sku, profit_base
+from dropyard.functions.columns import clamped, as_timestamp, normalize_sku, profit_base
 from dropyard.functions.variant import parse_json, v_is_object
 from dropyard.operators.catalog import price_map
 from dropyard.operators.reports import _ranked_small
@@ -31,7 +31,7 @@ def safe_metadata(c="metadata"):
 
 def notification_feed(notes: DataFrame, since=None, limit: int = 50) -> DataFrame:
     """The newest ``limit`` (1..200) alerts created strictly after ``since``."""
-    limit = min(max(int(limit or 50), 1), 200)
+    limit = clamped(limit, 50, 1, 200)
     rows = notes if since is None else notes.where(F.col("created_at") > as_timestamp(since))
     ranked = _ranked_small(rows, [F.col("created_at").desc(), F.col("notification_id").desc()], limit)
     return ranked.select(

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dropyard.functions.columns import WHITE_SPACE, normalize_sku, utc_date
+from dropyard.functions.columns import WHITE_SPACE, clamped, normalize_sku, utc_date
 from dropyard.functions.crypto import hmac_sha256_base64
 from dropyard.functions.ids import with_arrival_ids, with_sequential_ids
 from dropyard.functions.variant import (
@@ -265,7 +265,7 @@ def page_flags(pages: DataFrame) -> DataFrame:
     p = pages.withColumn("_v", parse_json("body"))
     errors = v_array(_f(F.col("_v"), "errors"))
     bad = ~v_is_object(F.col("_v")) | F.coalesce(F.array_size(errors) > 0, F.lit(False))
-    has_next = v_truthy(_f(F.col("_v"), "data.orders.pageInfo.hasNextPage"))
+    has_next = F.coalesce(F.to_json(_f(F.col("_v"), "data.orders.pageInfo.hasNextPage")) == "true", F.lit(False))
     return p.select(
         "seq", "run_id", "page_no", "received_at",
         bad.alias("_bad"),
@@ -276,7 +276,7 @@ def page_flags(pages: DataFrame) -> DataFrame:
 
 def walk_flags(flags: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
     """The stop rules over per-page flags (see ``page_walk``)."""
-    cap = min(max(int(max_pages or DEFAULT_MAX_PAGES), 1), 50)
+    cap = clamped(max_pages, DEFAULT_MAX_PAGES, 1, 50)
     idx = F.row_number().over(Window.partitionBy("run_id").orderBy("page_no", "seq"))
     flags = flags.withColumn("_idx", idx)
     run = Window.partitionBy("run_id")

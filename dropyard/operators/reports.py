@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropyard.functions.columns import (
+    clamped,
     DEFAULT_AS_OF,
     as_timestamp,
     fulfilled,
@@ -269,11 +270,12 @@ def search_orders(orders: DataFrame, search: str | None = "") -> DataFrame:
     term = (search or "").strip()
     if not term:
         return orders
-    pattern = F.lit("%" + term.replace("\\", "\\\\") + "%")
+    fold = F.upper  # unlike lower case, it writes ß and ss alike
+    pattern = fold(F.lit("%" + term.replace("\\", "\\\\") + "%"))
     cond = (
-        F.coalesce(F.ilike("order_number", pattern), F.lit(False))
-        | F.coalesce(F.ilike("customer_name", pattern), F.lit(False))
-        | F.coalesce(F.ilike("tracking_number", pattern), F.lit(False))
+        F.coalesce(F.like(fold("order_number"), pattern), F.lit(False))
+        | F.coalesce(F.like(fold("customer_name"), pattern), F.lit(False))
+        | F.coalesce(F.like(fold("tracking_number"), pattern), F.lit(False))
     )
     return orders.where(cond)
 
@@ -306,8 +308,8 @@ def page_orders(
     status: str | None = "",
 ) -> DataFrame:
     """One page of the filtered order list, newest first, with task totals and page count."""
-    page = max(int(page or 1), 1)
-    per_page = min(max(int(per_page or 25), 1), 100)
+    page = clamped(page, 1, 1, 1 << 31)
+    per_page = clamped(per_page, 25, 1, 100)
     matched = filter_by_status(search_orders(orders, search), tasks, hidden, status).select(
         "order_id", "order_number", "created_at"
     )

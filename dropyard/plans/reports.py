@@ -73,7 +73,7 @@ def filter_by_status(spark: SparkSession, data_dir: str, status: str = "unfulfil
 
 
 def page_orders(
-    spark: SparkSession, data_dir: str, page: int = 2, per_page: int = 25, search: str = "", status: str = ""
+    spark: SparkSession, data_dir: str, page: int = 1, per_page: int = 25, search: str = "", status: str = ""
 ) -> DataFrame:
     t = Tables(spark, data_dir)
     return R.page_orders(t.shop_orders, t.purchase_tasks, t.hidden_entries, page, per_page, search, status)

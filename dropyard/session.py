@@ -11,6 +11,7 @@ RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",  # a repeated JSON key takes its last value
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -35,6 +35,8 @@ def shared_root(spark: SparkSession) -> str:
     ckpt = _conf(spark, "spark.checkpoint.dir")
     if ckpt:
         return ckpt.rstrip("/") + "/dropyard"
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set dropyard.store.dir or spark.checkpoint.dir to a folder that all executors share")
     warehouse = _conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse"
     return warehouse.rstrip("/") + "/dropyard"
 

@@ -1,4 +1,4 @@
--- Page 2 of 25 orders, newest first, with task totals, the match total and page count.
+-- The first page of 25 orders, newest first, with task totals, the match total and page count.
 WITH m AS (
   SELECT order_id, order_number, created_at,
          row_number() OVER (ORDER BY created_at DESC NULLS LAST, order_id DESC) AS position
@@ -13,5 +13,5 @@ SELECT CAST(m.position AS BIGINT) AS position, m.order_id, m.order_number, m.cre
        CAST(tot.total AS BIGINT) AS total,
        CAST(greatest(ceil(tot.total / 25.0), 1) AS BIGINT) AS pages
 FROM m CROSS JOIN tot LEFT JOIN purchase_tasks t ON t.order_id = m.order_id
-WHERE m.position BETWEEN 26 AND 50
+WHERE m.position BETWEEN 1 AND 25
 GROUP BY ALL
