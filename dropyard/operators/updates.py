@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dropyard.functions.columns import WHITE_SPACE
 
 
-def _trimmed(c: Column) -> Column:
+def trimmed(c: Column) -> Column:
     return F.regexp_replace(c, f"^{WHITE_SPACE}|{WHITE_SPACE}$", "")
 
 
@@ -20,7 +20,7 @@ def distinct_updates(updates: DataFrame) -> DataFrame:
 
 def accepted(c: Column | str = "state") -> Column:
     col = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(F.length(_trimmed(col)) > 0, F.lit(False))
+    return F.coalesce(F.length(trimmed(col)) > 0, F.lit(False))
 
 
 def task_update_rejects(updates: DataFrame, tasks: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def apply_task_updates(tasks: DataFrame, updates: DataFrame) -> DataFrame:
     known = tasks.select("task_id")
     return last.join(known, "task_id", "left_semi").select(
         "task_id",
-        _trimmed(F.col("_u.state")).alias("state"),
+        trimmed(F.col("_u.state")).alias("state"),
         F.col("_u.error_message").alias("error_message"),
         F.col("_u.supplier_order_id").alias("supplier_order_id"),
         F.col("_u.last_action").alias("last_action"),

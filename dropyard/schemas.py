@@ -196,6 +196,12 @@ OPERATOR_ACTIONS = _s(
     ("order_id", LongType()),
 )
 
+TASK_UPDATE_SENDERS = _s(
+    ("seq", LongType()),
+    ("received_at", TimestampType()),
+    ("worker_id", LongType()),
+)
+
 WORKERS = _s(
     ("worker_id", LongType()),
     ("last_heartbeat_at", TimestampType()),
@@ -230,6 +236,7 @@ TABLES: dict[str, StructType] = {
     "order_webhooks": ORDER_WEBHOOKS,
     "order_pages": ORDER_PAGES,
     "task_updates": TASK_UPDATES,
+    "task_update_senders": TASK_UPDATE_SENDERS,
     "worker_heartbeats": WORKER_HEARTBEATS,
     "notifications": NOTIFICATIONS,
     "hidden_entries": HIDDEN_ENTRIES,
