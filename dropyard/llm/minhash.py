@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,16 +77,19 @@ def _sketcher(size: int, seed: int):
             np.minimum(low, block.min(axis=1), out=low)
         return (low >> np.uint64(16)).astype(np.uint8).tobytes()
 
-    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                s = shingle_hashes(text, size, hashes)
-                rows.append((len(s), xxhash.xxh3_128_digest(s.tobytes()), minima(s)) if len(s) else (0, None, None))
-            out = pd.DataFrame(rows, columns=["n_shingles", "set_key", "signature"])
-            out.insert(0, "doc_id", batch["doc_id"].to_numpy())
-            yield out
+            counts, keys, signatures = [], [], []
+            for text in batch.column(1):  # one at a time, as texts can be long
+                s = shingle_hashes(text.as_py(), size, hashes)
+                counts.append(len(s))
+                keys.append(xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None)
+                signatures.append(minima(s) if len(s) else None)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()), pa.array(signatures, pa.binary())],
+                ["doc_id", "n_shingles", "set_key", "signature"],
+            )
 
     return sketch
 
@@ -194,7 +198,7 @@ def near_duplicates(
     """
     docs = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sketches = staged(
-        docs.mapInPandas(_sketcher(words, seed), "doc_id long, n_shingles long, set_key binary, signature binary"),
+        docs.mapInArrow(_sketcher(words, seed), "doc_id long, n_shingles long, set_key binary, signature binary"),
         "sketches",
     )
     classes = staged(
