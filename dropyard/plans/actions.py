@@ -3,6 +3,8 @@ every operator click (clear, restore, mark read)."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,86 +24,75 @@ def mark_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return changed
 
 
+def _cleared(t: Tables) -> DataFrame:
+    """What the first and second clear of each list hide, starting from the stored hidden rows or from none.
+
+    Hiding the tasks that workers point to moves the workers to a fallback task,
+    so a second clear of ``processing`` can hide one more. No later clear hides
+    anything, nor does a second clear of another list.
+    """
+    workers = materialize(W.fold_heartbeats(t.worker_heartbeats))
+    key = ["category", "order_id", "task_id"]
+    parts = []
+    for start, hidden in (("stored", t.hidden_entries.select(*key)), ("none", t.hidden_entries.select(*key).where(F.lit(False)))):
+        for nth, categories in ((1, L.CATEGORIES), (2, ("processing",))):
+            current = W.current_task(workers, t.purchase_tasks, hidden)
+            for category in categories:
+                new = L.clear_list(category, t.shop_orders, t.purchase_tasks, hidden, current).select(*key)
+                parts.append(new.select(F.lit(start).alias("start"), F.lit(nth).alias("nth"), *key))
+            hidden = hidden.unionByName(new)  # the last category is ``processing``, the only one that depends on it
+    return materialize(reduce(DataFrame.unionByName, parts))
+
+
 def _list_replay(t: Tables, actions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per clear/restore action its affected count, and the final hidden table.
 
-    Members of each list are fixed for the whole replay (the tables they come
-    from do not change), so the hidden rows of a category after any sequence of
-    clicks depend only on the last restore and whether a clear followed it. Each
-    action therefore needs just the latest earlier restore and clear of its
-    category: running maxima over the (human-scale) click log.
+    A restore empties its list, so an action depends only on whether its category
+    was restored before it and on how many clears came since.
     """
-    spark = actions.sparkSession
-    folded = W.fold_heartbeats(t.worker_heartbeats)
-    current = W.current_task(folded, t.purchase_tasks, t.hidden_entries)
     stored = t.hidden_entries
-    per_cat = []
-    for cat in L.CATEGORIES:
-        key = "task_id" if cat == "processing" else "order_id"
-        members = L.list_members(cat, t.shop_orders, t.purchase_tasks, current)
-        s_keys = stored.where((F.col("category") == cat) & F.col(key).isNotNull()).select(key).distinct()
-        m_new = members.join(s_keys, key, "left_anti")
-        sizes = s_keys.agg(F.count(F.lit(1)).alias("s")).crossJoin(members.agg(F.count(F.lit(1)).alias("m"))).crossJoin(
-            m_new.agg(F.count(F.lit(1)).alias("mn"))
-        )
-        per_cat.append(sizes.select(F.lit(cat).alias("category"), "s", "m", "mn"))
-    sizes = per_cat[0]
-    for p in per_cat[1:]:
-        sizes = sizes.unionByName(p)
-
-    la = actions.where(F.col("action").isin("clear", "restore") & F.col("category").isin(*L.CATEGORIES))
-    w = Window.partitionBy("category").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    la = la.select(
-        "seq", "received_at", "action", "category",
-        F.max(F.when(F.col("action") == "restore", F.col("seq"))).over(w).alias("_lr"),
-        F.max(F.when(F.col("action") == "clear", F.col("seq"))).over(w).alias("_lc"),
+    cleared = _cleared(t)
+    clicks = actions.where(F.col("action").isin("clear", "restore") & F.col("category").isin(*L.CATEGORIES))
+    earlier = Window.partitionBy("category").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    clicks = clicks.select("seq", "received_at", "action", "category").withColumn(
+        "restores", F.coalesce(F.count_if(F.col("action") == "restore").over(earlier), F.lit(0))
+    )
+    since = Window.partitionBy("category", "restores").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    clicks = clicks.withColumn("nth", F.count_if(F.col("action") == "clear").over(since).cast("int")).withColumn(
+        "start", F.when(F.col("restores") == 0, "stored").otherwise("none")
+    )
+
+    sizes = cleared.groupBy("category", "start").agg(
+        F.count_if(F.col("nth") == 1).alias("first"), F.count_if(F.col("nth") == 2).alias("second")
+    )
+    kept = stored.groupBy("category").agg(
+        F.count_distinct(F.when(F.col("category") == "processing", F.col("task_id")).otherwise(F.col("order_id"))).alias("before")
+    )
+    first, second, before = (F.coalesce(c, F.lit(0)) for c in ("first", "second", "before"))
+    nth = F.col("nth")
+    affected = F.when(
+        F.col("action") == "clear", F.when(nth == 1, first).when(nth == 2, second).otherwise(0)
+    ).otherwise(
+        F.when(F.col("start") == "stored", before).otherwise(0)
+        + F.when(nth >= 1, first).otherwise(0)
+        + F.when(nth >= 2, second).otherwise(0)
     )
-    had_restore = F.col("_lr").isNotNull()
-    clear_since = F.col("_lc").isNotNull() & (F.col("_lc") > F.coalesce(F.col("_lr"), F.lit(-(2**63))))
-    state = F.when(had_restore, F.when(clear_since, "M").otherwise("E")).otherwise(F.when(clear_since, "SM").otherwise("S"))
-    la = la.withColumn("_state", state).join(F.broadcast(sizes), "category")
-    st = F.col("_state")
-    affected = F.when(F.col("action") == "clear", F.when(st == "S", F.col("mn")).when(st == "E", F.col("m")).otherwise(0)).otherwise(
-        F.when(st == "S", F.col("s")).when(st == "SM", F.col("s") + F.col("mn")).when(st == "M", F.col("m")).otherwise(0)
+    replay = materialize(
+        clicks.join(sizes, ["category", "start"], "left")
+        .join(kept, "category", "left")
+        .withColumn("affected", affected.cast("bigint"))
     )
-    replay = materialize(la.withColumn("affected", affected.cast("bigint")))
 
-    # final table per category
-    last = replay.groupBy("category").agg(
-        F.max(F.when(F.col("action") == "restore", F.col("seq"))).alias("_last_restore"),
+    restores = replay.where("action = 'restore'").groupBy("category").agg(F.count(F.lit(1)).alias("_all"))
+    lasting = (
+        replay.where("action = 'clear'")
+        .join(restores, "category", "left")
+        .where(F.col("restores") == F.coalesce("_all", F.lit(0)))
+        .select("category", "start", "nth", F.col("received_at").alias("cleared_at"))
     )
-    first_clear_after = (
-        replay.join(last, "category")
-        .where((F.col("action") == "clear") & (F.col("seq") > F.coalesce(F.col("_last_restore"), F.lit(-(2**63)))))
-        .groupBy("category", "_last_restore")
-        .agg(F.min_by("received_at", "seq").alias("_cleared_at"))
+    hidden = stored.join(restores, "category", "left_anti").unionByName(
+        cleared.join(lasting, ["category", "start", "nth"]).select(*stored.columns)
     )
-    final_parts = []
-    fin = last.join(first_clear_after.drop("_last_restore"), "category", "left")
-    untouched = stored.join(fin.select("category"), "category", "left_anti")
-    final_parts.append(untouched)
-    for cat in L.CATEGORIES:
-        key = "task_id" if cat == "processing" else "order_id"
-        members = L.list_members(cat, t.shop_orders, t.purchase_tasks, current)
-        f = fin.where(F.col("category") == cat)
-        s_rows = stored.where(F.col("category") == cat)
-        keep_stored = s_rows.join(f.where(F.col("_last_restore").isNull()).select("category"), "category", "left_semi")
-        s_keys = s_rows.where(F.col(key).isNotNull()).select(key).distinct()
-        add_from = F.when(F.col("_last_restore").isNull(), "SM").otherwise("M")
-        added = (
-            members.crossJoin(f.where(F.col("_cleared_at").isNotNull()).select("_last_restore", "_cleared_at"))
-            .withColumn("_mode", add_from)
-        )
-        added = added.join(s_keys.withColumn("_in_s", F.lit(True)), key, "left").where(
-            (F.col("_mode") == "M") | F.col("_in_s").isNull()
-        )
-        final_parts.append(keep_stored)
-        final_parts.append(
-            added.select(F.lit(cat).alias("category"), "order_id", "task_id", F.col("_cleared_at").alias("cleared_at"))
-        )
-    hidden = final_parts[0]
-    for p in final_parts[1:]:
-        hidden = hidden.unionByName(p)
     return replay.select("seq", "affected"), hidden
 
 

@@ -11,6 +11,7 @@ from dropyard.operators import notifications as N
 from dropyard.operators import queue as Q
 from dropyard.operators import reports as R
 from dropyard.operators import updates as U
+from dropyard.sources.live import LiveStore
 from dropyard.sources.store import TableStore, materialize, new_run_root
 from dropyard.sources.tables import Tables
 
@@ -127,26 +128,32 @@ def next_tasks_after_refresh(t: Tables, as_of) -> tuple[DataFrame, DataFrame]:
     return products, tasks
 
 
-def claim_tasks(spark: SparkSession, data_dir: str, n: int = 1, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def claim_tasks(
+    spark: SparkSession, data_dir: str, n: int = 1, as_of: str = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """Refresh catalog and mappings, then claim the next ``n`` queued tasks.
 
-    Claims are computed by one job from one version of the tasks, so a task is
-    never handed out twice; the claimed rows are returned as they were before.
+    Calls with the same ``root`` go on from each other's tables, so a task is never
+    handed out twice; the claimed rows are returned as they were before. When
+    nothing is queued, the tasks by state are written instead.
     """
-    t = Tables(spark, data_dir)
-    products, tasks = next_tasks_after_refresh(t, as_of)
-    claimed = materialize(Q.next_tasks(tasks, t.shop_orders, n))
-    store = TableStore(spark, new_run_root(spark, "claim_tasks"))
-    store.write("products", products, 1)
+    store = LiveStore(spark, data_dir, root)
+    products, tasks = next_tasks_after_refresh(store, as_of)
+    claimed = materialize(Q.next_tasks(tasks, store.shop_orders, n))
     changes = claimed.select(
         "task_id",
         F.lit(CLAIM_STATE).alias("state"),
         F.lit(CLAIM_ACTION).alias("last_action"),
         as_timestamp(as_of).alias("updated_at"),
     )
-    store.write("purchase_tasks", C.apply_task_changes(tasks, changes), 1)
-    store.write("claims", claimed.withColumn("claimed_at", as_timestamp(as_of)), 1)
-    store.write("queue_state_counts", R.task_state_counts(tasks).where(F.lit(claimed.isEmpty())), 1)
-    return claimed.join(tasks.select("task_id", "state"), "task_id").select(
-        "position", "task_id", "order_key", "state", "supplier_url", "quantity", "created_at"
+    result = materialize(
+        claimed.join(tasks.select("task_id", "state"), "task_id").select(
+            "position", "task_id", "order_key", "state", "supplier_url", "quantity", "created_at"
+        )
+    )
+    report = {"queue_state_counts": R.task_state_counts(tasks)} if claimed.isEmpty() else {}
+    store.commit(
+        changed={"products": products, "purchase_tasks": C.apply_task_changes(tasks, changes), **report},
+        appended={"claims": claimed.withColumn("claimed_at", as_timestamp(as_of))},
     )
+    return result

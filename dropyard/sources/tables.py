@@ -32,5 +32,8 @@ class Tables:
         if name.startswith("_") or name not in TABLES:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.data_dir, name)
+            self._cache[name] = self.read(name)
         return self._cache[name]
+
+    def read(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.data_dir, name)

@@ -3,66 +3,62 @@
 from __future__ import annotations
 
 import json
-import random
 from types import SimpleNamespace
 
+import pytest
+
 from dropyard.operators import lists as L
+from dropyard.operators import workers as W
 from dropyard.plans.actions import _list_replay, _read_replay
+from dropyard.sources.store import materialize
 from tests.builders import table, ts
 
 
-def simulate(members: dict[str, set], stored: dict[str, set], actions: list[dict]) -> tuple[dict, dict]:
-    hidden = {c: set(v) for c, v in stored.items()}
+def simulate(t, actions: list[dict]) -> tuple[dict, set]:
+    """Apply the clicks one by one; what a clear hides depends on what is hidden at that moment."""
+    spark = t.hidden_entries.sparkSession
+    workers = materialize(W.fold_heartbeats(t.worker_heartbeats))
+    key = lambda r: (r["category"], r["order_id"], r["task_id"])
+    hidden = {key(r) for r in t.hidden_entries.collect()}
     affected = {}
-    for a in sorted(actions, key=lambda r: r["seq"]):
-        c = a["category"]
+    for a in actions:
+        mine = {h for h in hidden if h[0] == a["category"]}
         if a["action"] == "clear":
-            new = members[c] - hidden[c]
-            hidden[c] |= new
-            affected[a["seq"]] = len(new)
+            rows = spark.createDataFrame(sorted(hidden, key=str), "category string, order_id long, task_id long")
+            current = W.current_task(workers, t.purchase_tasks, rows)
+            members = L.list_members(a["category"], t.shop_orders, t.purchase_tasks, current).collect()
+            change = {(a["category"], m["order_id"], m["task_id"]) for m in members} - mine
+            hidden |= change
         else:
-            affected[a["seq"]] = len(hidden[c])
-            hidden[c] = set()
+            change = mine
+            hidden -= mine
+        affected[a["seq"]] = len(change)
     return affected, hidden
 
 
-def test_clear_restore_replay_matches_simulation(spark):
-    rng = random.Random(5)
-    orders = [{"order_id": i, "order_key": str(i), "fulfillment_status": rng.choice([None, "FULFILLED", "UNFULFILLED", "partially_fulfilled"])}
-              for i in range(1, 40)]
-    tasks = [{"task_id": 100 + i, "task_key": f"k{i}", "order_id": rng.randint(1, 39), "line_id": i, "quantity": 1,
-              "state": rng.choice(["queued", "needs_mapping", "purchased", "processing_cart", "Queued"]),
-              "created_at": ts(0), "updated_at": ts(i)} for i in range(60)]
-    beats = [{"seq": 1, "received_at": ts(1), "worker_id": 1, "body": json.dumps({"task_id": 105})}]
+@pytest.mark.parametrize("clicks", ["ccc r ccr cc", "r ccc r c", "c"])
+def test_clear_restore_replay_matches_simulation(spark, clicks):
+    orders = [{"order_id": i, "order_key": str(i), "fulfillment_status": [None, "FULFILLED", "UNFULFILLED"][i % 3]} for i in range(1, 20)]
+    states = ["queued", "needs_mapping", "purchased", "processing_cart", "Queued"]
+    tasks = [{"task_id": 100 + i, "task_key": f"k{i}", "order_id": i % 19 + 1, "line_id": i, "quantity": 1, "state": states[i % 5],
+              "created_at": ts(0), "updated_at": ts(i)} for i in range(30)]
+    beats = [{"seq": i, "received_at": ts(1), "worker_id": i, "body": json.dumps({"task_id": task})} for i, task in ((1, 105), (2, 106))]
     stored = [{"category": "unfulfilled", "order_id": 3, "cleared_at": ts(-1)},
               {"category": "queue", "order_id": 4, "cleared_at": ts(-1)},
               {"category": "processing", "task_id": 105, "cleared_at": ts(-1)}]
-    acts = []
-    for seq in range(1, 25):
-        acts.append({"seq": seq, "received_at": ts(seq), "action": rng.choice(["clear", "restore"]),
-                     "category": rng.choice(list(L.CATEGORIES))})
+    acts = [{"seq": seq, "received_at": ts(seq), "action": {"c": "clear", "r": "restore"}[click], "category": category}
+            for seq, (click, category) in enumerate(
+                [(c, "processing") for c in clicks.replace(" ", "")] + [(c, "queue") for c in "ccrc"] + [("c", "mapping")])]
     t = SimpleNamespace(
         shop_orders=table(spark, "shop_orders", orders),
         purchase_tasks=table(spark, "purchase_tasks", tasks),
         worker_heartbeats=table(spark, "worker_heartbeats", beats),
         hidden_entries=table(spark, "hidden_entries", stored),
     )
-    from dropyard.operators import workers as W
-
-    current = W.current_task(W.fold_heartbeats(t.worker_heartbeats), t.purchase_tasks, t.hidden_entries)
-    members = {}
-    for c in L.CATEGORIES:
-        key = "task_id" if c == "processing" else "order_id"
-        members[c] = {r[key] for r in L.list_members(c, t.shop_orders, t.purchase_tasks, current).collect()}
-    stored_sets = {c: {r.get("task_id" if c == "processing" else "order_id") for r in stored if r["category"] == c}
-                   for c in L.CATEGORIES}
-    want_affected, want_hidden = simulate(members, stored_sets, acts)
+    want_affected, want_hidden = simulate(t, acts)
     affected, hidden = _list_replay(t, table(spark, "operator_actions", acts))
     assert {r["seq"]: r["affected"] for r in affected.collect()} == want_affected
-    got_hidden = {c: set() for c in L.CATEGORIES}
-    for r in hidden.collect():
-        got_hidden[r["category"]].add(r["task_id"] if r["category"] == "processing" else r["order_id"])
-    assert got_hidden == want_hidden
+    assert {(r["category"], r["order_id"], r["task_id"]) for r in hidden.collect()} == want_hidden
 
 
 def test_read_replay_counts_each_change_once(spark):
