@@ -26,12 +26,17 @@ def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates, once.
+    """Keep one row of every group of near-duplicates: the one with the smallest id, or any if none has an id.
 
-    Documents without words stay, as they are duplicates of nothing.
+    Every row counts by itself, also if it shares its id or has none. Documents
+    without words stay, as they are duplicates of nothing.
     """
-    groups = minhash.near_duplicates(docs, words=5, similarity=0.8)
-    return without_ids(docs, staged(groups.where("not kept").select("doc_id"), "dropped"), "doc_id")
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = minhash.near_duplicates(rows, words=5, similarity=0.8, id_col="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).getField("_row")
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("_row"))
+    dropped = staged(rows.select("_row").join(kept, "_row", "left_anti"), "dropped")
+    return without_ids(rows, dropped, "_row").drop("_row")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
