@@ -88,10 +88,9 @@ class QualityModel:
 
 
 def fit_ordinal(x: np.ndarray, grade: np.ndarray, steps: int = 300, rate: float = 0.3, decay: float = 1e-4):
-    """Weights and ordered thresholds that make grades 0 to max likeliest (Adam; each grade weighs the same)."""
+    """Weights and ordered thresholds that make grades 0 to max likeliest (Adam; each text weighs the same, so probabilities follow the grades' real shares)."""
     top = int(grade.max())
-    share = np.bincount(grade, minlength=top + 1).astype(float)
-    weight = (1 / share[grade]) / (top + 1)
+    weight = 1 / len(grade)
     params = np.concatenate([np.zeros(x.shape[1]), [-1.0], np.zeros(top - 1)])  # weights, first threshold, log gaps
     mean, square = np.zeros_like(params), np.zeros_like(params)
     sigmoid = lambda z: 1 / (1 + np.exp(-np.clip(z, -40, 40)))
