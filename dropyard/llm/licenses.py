@@ -74,11 +74,11 @@ class NoticeSearch:
                     start = max(0, at - offset - edits)
                     windows.append((start, min(len(text), start + len(notice) + 2 * edits)))
                     at = text.find(part, at + 1)
-            done = -1
+            done = 0
             for start, end in sorted(set(windows)):
-                if start < done:
+                if end <= done:
                     continue
-                if m := matcher.search(text, start, end):
+                if m := matcher.search(text, max(start, done), end):
                     found.append((m.start(), m.end(), label, 1 - sum(m.fuzzy_counts) / len(notice)))
                     done = m.end()
         return sorted(found)
