@@ -174,7 +174,7 @@ class StoreStream:
             )
             changes = changed.join(tasks.select("task_id"), "task_id", "left_semi").select(
                 "task_id",
-                U._trimmed(F.col("state")).alias("state"),
+                U.trimmed(F.col("state")).alias("state"),
                 "error_message",
                 "supplier_order_id",
                 "last_action",
@@ -293,7 +293,7 @@ class StoreStream:
         stored = self.initial("purchase_tasks").select("task_id")
         return marks.join(stored, "task_id", "left_semi").select(
             "task_id",
-            U._trimmed(F.col("state")).alias("state"),
+            U.trimmed(F.col("state")).alias("state"),
             "error_message",
             "supplier_order_id",
             "last_action",
