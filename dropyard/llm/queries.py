@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropyard.llm import embedding_dedup, licenses, minhash, packing, quality, sentencepiece_codec, sharding, topk, toxicity, url_filter
+from dropyard.llm import embedding_dedup, lexical_search, licenses, minhash, packing, quality, sentencepiece_codec, sharding, topk, toxicity, url_filter
 from dropyard.llm.id_bits import mark_possible
 
 
@@ -97,3 +97,8 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents shuffled into 16 shards."""
     return sharding.shard_digest(read(spark, data_dir, "documents"), shards=16)
+
+
+def search_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that best match the words of each benchmark item."""
+    return lexical_search.search(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), k=20)
