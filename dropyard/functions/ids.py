@@ -1,4 +1,4 @@
-"""Dense, order-preserving surrogate ids without a single-partition sort.
+"""Order-preserving surrogate ids without a single-partition sort.
 
 New orders, lines, tasks, products and notifications need ids that follow first
 arrival, because id order drives "latest", queue tie-breaks and "first lines".
@@ -11,6 +11,8 @@ Only one row per partition (a few thousand at most) is combined on one task.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,17 +52,45 @@ def with_sequential_ids(
     )
 
 
+def arrival_ranks(arrivals: DataFrame) -> DataFrame:
+    """``rank`` 1, 2, ... of every distinct (``seq``, ``position``), in order of arrival."""
+    return with_sequential_ids(arrivals.select("seq", "position").distinct(), ["seq", "position"], "rank")
+
+
+class Ids(NamedTuple):
+    """What is known about a table's ids before new ones are given."""
+
+    ranks: DataFrame | None = None  # of the batch's arrivals, if several tables share them
+    given: DataFrame | None = None  # keys with the ids that earlier batches gave them
+    taken: int | None = None  # the highest id, if the stored rows at hand are not all
+
+
 def with_arrival_ids(
-    df: DataFrame,
+    new: DataFrame,
+    key: list[str],
     id_col: str,
-    base: DataFrame,
-    parts: list[str],
-    seq: str = "seq",
+    stored: DataFrame,
+    arrivals: DataFrame,
+    part: Column | None = None,
+    parts: int = 1,
+    ids: Ids = Ids(),
 ) -> DataFrame:
-    """Add ``id_col`` ordered by arrival (``seq`` then ``parts``), above a stored maximum.
+    """Add ``id_col`` to rows that first arrived at ``_first``: above all ids in use, in order of arrival.
 
-    ``base`` is a one-row DataFrame with column ``_base`` (the largest id in use).
-    Ids are dense: the first new row gets the maximum plus 1.
+    Only the narrow (``seq``, ``position``) of the batch's ``arrivals`` are numbered. Rows with
+    one (``seq``, ``position``) are told apart by ``part``, from 0 to ``parts`` - 1, so ids may
+    skip numbers.
     """
-    start = int(base.collect()[0][0] or 0)
-    return with_sequential_ids(df, [seq, *parts], id_col, start)
+    known = None
+    if ids.given is not None:
+        matched = new.join(ids.given.select(*key, id_col), key, "left")
+        known, new = matched.where(F.col(id_col).isNotNull()), matched.where(F.col(id_col).isNull()).drop(id_col)
+    taken = ids.taken if ids.taken is not None else stored.agg(F.max(id_col)).first()[0] or 0
+    ranks = (ids.ranks or arrival_ranks(arrivals)).select(F.col("seq").alias("_s"), F.col("position").alias("_p"), "rank")
+    number = (F.col("rank") - 1) * parts + (part if part is not None else F.lit(0))
+    numbered = (
+        new.join(ranks, (F.col("_first.seq") == F.col("_s")) & (F.col("_first.position") == F.col("_p")))
+        .withColumn(id_col, (F.lit(taken) + number + 1).cast("bigint"))
+        .drop("_s", "_p", "rank")
+    )
+    return numbered if known is None else numbered.unionByName(known)

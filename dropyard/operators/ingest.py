@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dropyard.functions.columns import WHITE_SPACE, clamped, normalize_sku, utc_date
 from dropyard.functions.crypto import hmac_sha256_base64
-from dropyard.functions.ids import with_arrival_ids, with_sequential_ids
+from dropyard.functions.ids import Ids, with_arrival_ids, with_sequential_ids
 from dropyard.functions.variant import (
     Fields,
     parse_json,
@@ -24,7 +24,6 @@ from dropyard.functions.variant import (
     v_decimal,
     v_field,
     v_integral,
-    v_is_number,
     v_is_object,
     v_present,
     v_text,
@@ -32,7 +31,7 @@ from dropyard.functions.variant import (
     v_type,
 )
 from dropyard.operators.catalog import active_map, unknown_sku_error, NO_SKU_ERROR
-from dropyard.schemas import ADDRESS, MONEY, SHOP_ORDERS
+from dropyard.schemas import ADDRESS, MONEY, PURCHASE_TASKS, SHOP_ORDERS
 
 #: Shared secret of the demo store's webhooks.
 DEFAULT_SECRET = b"whsec-demo-3f9c2a71e8b4"
@@ -52,23 +51,6 @@ def _f(v: Column, path: str) -> Column:
     return v_field(v, "$." + path)
 
 
-def _truthy_text(v: Column) -> Column:
-    """The value as text when truthy, else NULL (Python's ``x or ...``)."""
-    return F.when(v_truthy(v), v_text(v))
-
-
-def _ts(v: Column) -> Column:
-    return v_text(v).try_cast("timestamp")
-
-
-def _id_text(v: Column) -> Column:
-    """An id as text; integral numbers without decimals."""
-    num = F.try_variant_get(v, "$", "double")
-    return F.when(v_is_number(v) & (num == F.floor(num)), F.try_variant_get(v, "$", "decimal(38,0)").cast("string")).otherwise(
-        v_text(v)
-    )
-
-
 def _dedupe(df: DataFrame) -> DataFrame:
     """Landed logs are at-least-once: rows sharing a seq are copies; keep one."""
     return df.dropDuplicates(["seq"])
@@ -432,7 +414,7 @@ def _arrival() -> Column:
     return F.struct("seq", "position")
 
 
-def upsert_orders(stored: DataFrame, versions: DataFrame) -> DataFrame:
+def upsert_orders(stored: DataFrame, versions: DataFrame, ids: Ids = Ids()) -> DataFrame:
     """Merge order versions into the stored orders; the last arrival replaces every field.
 
     Returns the full merged table plus ``versions`` (count in the batch) and
@@ -445,12 +427,9 @@ def upsert_orders(stored: DataFrame, versions: DataFrame) -> DataFrame:
         F.min(_arrival()).alias("_first"),
     )
     keyed = last.join(stored.select("order_key", "order_id"), "order_key", "left")
-    base = stored.agg(F.coalesce(F.max("order_id"), F.lit(0)).alias("_base"))
     new = with_arrival_ids(
-        keyed.where(F.col("order_id").isNull()).drop("order_id")
-        .withColumn("_fseq", F.col("_first.seq")).withColumn("_fpos", F.col("_first.position")),
-        "order_id", base, ["_fpos"], seq="_fseq",
-    ).drop("_fseq", "_fpos")
+        keyed.where(F.col("order_id").isNull()).drop("order_id"), ["order_key"], "order_id", stored, versions, ids=ids
+    )
     changed = keyed.where(F.col("order_id").isNotNull()).withColumn("created", F.lit(False)).unionByName(
         new.withColumn("created", F.lit(True))
     )
@@ -517,31 +496,29 @@ def _line_arrival() -> Column:
     return F.struct("seq", "position", "line_position")
 
 
-def upsert_line_items(stored_lines: DataFrame, merged_orders: DataFrame, batch_lines: DataFrame) -> DataFrame:
+def _with_line_ids(new: DataFrame, key: list[str], id_col: str, stored: DataFrame, batch_lines: DataFrame, ids: Ids) -> DataFrame:
+    most = batch_lines.agg(F.max("line_position")).first()[0] or 0
+    return with_arrival_ids(new, key, id_col, stored, batch_lines, F.col("_first.line_position"), most + 1, ids)
+
+
+def upsert_line_items(stored_lines: DataFrame, merged_orders: DataFrame, batch_lines: DataFrame, ids: Ids = Ids()) -> DataFrame:
     """Merge batch lines by (order_key, line_key); the last arrival wins, dropped lines stay.
 
     Returns the full merged line table plus ``order_key``.
     """
+    key = ["order_key", "line_key"]
     keys = merged_orders.select("order_id", "order_key")
-    stored = stored_lines.join(keys, "order_id", "left")
-    last = batch_lines.groupBy("order_key", "line_key").agg(
+    stored = stored_lines.drop("order_key").join(keys, "order_id", "left")
+    last = batch_lines.groupBy(*key).agg(
         F.max_by(F.struct(*LINE_FIELDS), _line_arrival()).alias("_r"),
         F.min(_line_arrival()).alias("_first"),
     )
-    j = last.join(stored.select("order_key", "line_key", "line_id"), ["order_key", "line_key"], "left").join(
-        keys, "order_key", "left"
-    )
-    base = stored_lines.agg(F.coalesce(F.max("line_id"), F.lit(0)).alias("_base"))
-    new = with_arrival_ids(
-        j.where(F.col("line_id").isNull()).drop("line_id")
-        .withColumn("_fseq", F.col("_first.seq")).withColumn("_fpos", F.col("_first.position"))
-        .withColumn("_flp", F.col("_first.line_position")),
-        "line_id", base, ["_fpos", "_flp"], seq="_fseq",
-    ).drop("_fseq", "_fpos", "_flp")
+    j = last.join(stored.select(*key, "line_id"), key, "left").join(keys, "order_key", "left")
+    new = _with_line_ids(j.where(F.col("line_id").isNull()).drop("line_id"), key, "line_id", stored_lines, batch_lines, ids)
     changed = j.where(F.col("line_id").isNotNull()).unionByName(new)
     cols = ["line_id", "order_id", "line_key", *LINE_FIELDS]
     changed = changed.select("order_key", "line_id", "order_id", "line_key", *[F.col(f"_r.{c}").alias(c) for c in LINE_FIELDS])
-    untouched = stored.join(last.select("order_key", "line_key"), ["order_key", "line_key"], "left_anti")
+    untouched = stored.join(last.select(*key), key, "left_anti")
     return untouched.select("order_key", *cols).unionByName(changed.select("order_key", *cols))
 
 
@@ -554,6 +531,7 @@ def create_tasks(
     products: DataFrame,
     batch_lines: DataFrame,
     create: bool = True,
+    ids: Ids = Ids(),
 ) -> DataFrame:
     """New purchase tasks for lines first seen in the batch (existing tasks never change).
 
@@ -562,7 +540,7 @@ def create_tasks(
     normalized SKU and its quantity that of the line's first arrival.
     """
     if not create:
-        return stored_tasks.limit(0).select(*stored_tasks.columns)
+        return stored_tasks.limit(0).select(*PURCHASE_TASKS.fieldNames())
     firsts = batch_lines.groupBy("order_key", "line_key").agg(
         F.min_by(F.struct("sku", "quantity", "received_at"), _line_arrival()).alias("_r"),
         F.min(_line_arrival()).alias("_first"),
@@ -572,11 +550,8 @@ def create_tasks(
     m = active_map(products).select("sku_norm", F.col("supplier_url").alias("_url"), F.lit(True).alias("_hit"))
     routed = fresh.withColumn("sku_norm", normalize_sku("_r.sku")).join(m, "sku_norm", "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
-    base = stored_tasks.agg(F.coalesce(F.max("task_id"), F.lit(0)).alias("_base"))
     rows = routed.select(
-        "task_key", "order_id", "line_id",
-        F.col("_first.seq").alias("_fseq"), F.col("_first.position").alias("_fpos"),
-        F.col("_first.line_position").alias("_flp"),
+        "task_key", "order_id", "line_id", "_first",
         F.nullif(F.col("sku_norm"), F.lit("")).alias("supplier_item_id"),
         F.when(hit, F.col("_url")).alias("supplier_url"),
         F.col("_r.quantity").alias("quantity"),
@@ -590,5 +565,5 @@ def create_tasks(
         F.col("_r.received_at").alias("created_at"),
         F.col("_r.received_at").alias("updated_at"),
     )
-    rows = with_arrival_ids(rows, "task_id", base, ["_fpos", "_flp"], seq="_fseq")
-    return rows.select(*stored_tasks.columns)
+    rows = _with_line_ids(rows, ["task_key"], "task_id", stored_tasks, batch_lines, ids)
+    return rows.select(*PURCHASE_TASKS.fieldNames())

@@ -11,15 +11,17 @@ The parsed version log feeds several merges, so it is materialized once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dropyard.functions.ids import Ids, arrival_ranks
 from dropyard.operators import history as H
 from dropyard.operators import ingest as I
 from dropyard.operators import notifications as N
-from dropyard.schemas import ORDER_LINES, PURCHASE_TASKS, SHOP_ORDERS
+from dropyard.schemas import ORDER_LINES, SHOP_ORDERS
 from dropyard.sources.store import TableStore, materialize, new_run_root
 from dropyard.sources.tables import Tables
 
@@ -51,6 +53,10 @@ class OrderBatch:
     resolutions: DataFrame
 
 
+def staged(name: str, rows: DataFrame) -> DataFrame:
+    return materialize(rows)
+
+
 def run_order_batch(
     state: State,
     webhooks: DataFrame | None,
@@ -59,56 +65,44 @@ def run_order_batch(
     max_pages: int = I.DEFAULT_MAX_PAGES,
     create: bool = True,
     versions: DataFrame | None = None,
+    keep: Callable[[str, DataFrame], DataFrame] = staged,
 ) -> OrderBatch:
-    """Merge one batch of order messages (or of ready-made versions) into ``state``."""
+    """Merge one batch of order messages (or of ready-made versions) into ``state``.
+
+    ``keep`` stores a merged table and reads it back; each is computed and written once.
+    """
     if versions is None:
         versions = I.order_versions(webhooks, pages, secret, max_pages)
     versions = materialize(versions)
-    orders = materialize(I.upsert_orders(state.orders, versions))
+    ids = Ids(ranks=arrival_ranks(versions))
+    orders = keep("shop_orders", I.upsert_orders(state.orders, versions, ids))
     batch_lines = materialize(I.explode_line_items(versions))
-    lines = materialize(I.upsert_line_items(state.lines, orders, batch_lines))
-    new_tasks = materialize(I.create_tasks(state.tasks, lines, state.products, batch_lines, create))
+    lines = keep("order_lines", I.upsert_line_items(state.lines, orders, batch_lines, ids))
+    new_tasks = materialize(I.create_tasks(state.tasks, lines, state.products, batch_lines, create, ids))
     events = materialize(N.order_notifications(versions.drop("lines"), orders, state.orders).select(*N.EVENT_COLUMNS))
-    merged = materialize(N.upsert_notifications(state.notifications, events))
-    stamps = N.resolve_notifications(merged, events)
-    notes = N.apply_resolutions(merged, stamps)
+    merged = N.upsert_notifications(state.notifications, events, ids)
+    stamps = materialize(N.resolve_notifications(merged, events))
+    notes = keep("notifications", N.apply_resolutions(merged, stamps))
     return OrderBatch(versions, orders, batch_lines, lines, new_tasks, events, notes, stamps)
 
 
-def write_order_batch(store: TableStore, b: OrderBatch, state: State, version: int = 1) -> dict[str, DataFrame]:
-    """Write the merged tables of a batch as one new version each."""
-    return {
-        "shop_orders": store.write("shop_orders", b.orders.select(*SHOP_ORDERS.fieldNames()), version),
-        "order_lines": store.write("order_lines", b.lines.select(*ORDER_LINES.fieldNames()), version),
-        "purchase_tasks": store.write(
-            "purchase_tasks", state.tasks.unionByName(b.new_tasks.select(*PURCHASE_TASKS.fieldNames())), version
-        ),
-        "notifications": store.write("notifications", b.notifications, version),
-    }
-
-
 def batch_summary(b: OrderBatch) -> DataFrame:
     """Per order key with an accepted version: versions, created, lines, new tasks, alerts."""
-    touched = b.orders.where(F.col("versions") > 0).select("order_key", "order_id", "versions", "created")
-    lines = b.lines.groupBy("order_key").agg(F.count(F.lit(1)).cast("int").alias("lines"))
-    tasks = b.new_tasks.join(b.orders.select("order_id", "order_key"), "order_id").groupBy("order_key").agg(
-        F.count(F.lit(1)).cast("int").alias("new_tasks")
-    )
-    alerts = b.events.join(b.orders.select("order_id", "order_key"), "order_id").groupBy("order_key").agg(
-        F.array_sort(F.collect_set("event_key")).alias("alerts")
-    )
-    return (
-        touched.join(lines, "order_key", "left")
-        .join(tasks, "order_key", "left")
-        .join(alerts, "order_key", "left")
-        .select(
-            "order_key",
-            "versions",
-            "created",
-            F.coalesce("lines", F.lit(0)).alias("lines"),
-            F.coalesce("new_tasks", F.lit(0)).alias("new_tasks"),
-            F.coalesce("alerts", F.array().cast("array<string>")).alias("alerts"),
-        )
+    out = b.orders.where(F.col("versions") > 0).select("order_key", "order_id", "versions", "created")
+    count = F.count(F.lit(1)).cast("int")
+    for part in (
+        b.lines.groupBy("order_id").agg(count.alias("lines")),
+        b.new_tasks.groupBy("order_id").agg(count.alias("new_tasks")),
+        b.events.groupBy("order_id").agg(F.array_sort(F.collect_set("event_key")).alias("alerts")),
+    ):
+        out = out.join(part, "order_id", "left")
+    return out.select(
+        "order_key",
+        "versions",
+        "created",
+        F.coalesce("lines", F.lit(0)).alias("lines"),
+        F.coalesce("new_tasks", F.lit(0)).alias("new_tasks"),
+        F.coalesce("alerts", F.array().cast("array<string>")).alias("alerts"),
     )
 
 
@@ -228,31 +222,3 @@ def order_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = materialize(I.upsert_orders(t.shop_orders, versions))
     ev = N.order_notifications(versions.drop("lines"), orders, t.shop_orders)
     return ev.select("seq", "position", "event_key", "event_type", "order_key", "message", "resolves", "received_at")
-
-
-# --------------------------------------------------------------------------- end-to-end jobs
-
-
-def ingest_order_webhooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the webhook feed end to end and write every merged table."""
-    t = Tables(spark, data_dir)
-    state = State.of(t)
-    store = TableStore(spark, new_run_root(spark, "ingest_order_webhooks"))
-    checked = materialize(I._webhook_checks(t.order_webhooks, I.DEFAULT_SECRET))
-    store.write("webhooks_quarantine", checked.where(~F.col("accepted")).select(*t.order_webhooks.columns, "reason"), 1)
-    versions = I.with_keys(I.normalize_webhook_versions(None, checked=checked))
-    b = run_order_batch(state, None, None, versions=versions)
-    write_order_batch(store, b, state)
-    return batch_summary(b)
-
-
-def ingest_order_pages(spark: SparkSession, data_dir: str, max_pages: int = I.DEFAULT_MAX_PAGES) -> DataFrame:
-    """Ingest the pull feed end to end and write every merged table and the run ledger."""
-    t = Tables(spark, data_dir)
-    state = State.of(t)
-    store = TableStore(spark, new_run_root(spark, "ingest_order_pages"))
-    b = run_order_batch(state, None, t.order_pages, max_pages=max_pages)
-    write_order_batch(store, b, state)
-    ledger = H.sync_run_ledger(t.order_pages, b.versions, t.shop_orders, max_pages)
-    written = store.write("sync_runs", ledger, 1)
-    return written.select("run_id", "status", "pages", "imported", "updated", "error_message")
