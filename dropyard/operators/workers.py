@@ -69,7 +69,33 @@ def fold_heartbeats(beats: DataFrame) -> DataFrame:
     The bodies are parsed once into a narrow checkpointed projection that the
     three aggregations share, instead of parsing the largest log three times.
     """
-    p = materialize(parse_heartbeats(beats))
+    return fold_parsed(materialize(parse_heartbeats(beats)))
+
+
+def decisive_beats(p: DataFrame) -> DataFrame:
+    """The parsed heartbeats that a worker's status can still depend on, whatever lands later.
+
+    These are the last one, the last clear, the last to name each field, the one received
+    last, and all that name a task since the last clear: a late one among those can
+    change when the current task began. ``fold_parsed`` gives the same rows with them
+    as with all.
+    """
+    names = {src: F.max(F.when(~F.col("is_clear") & F.col(src).isNotNull(), F.col("seq"))) for src in CURRENT_FIELDS.values()}
+    marks = p.groupBy("worker_id").agg(
+        F.max(F.when(F.col("is_clear"), F.col("seq"))).alias("_clear"),
+        F.array(F.max("seq"), F.max(F.when(F.col("is_clear"), F.col("seq"))), F.max_by("seq", F.struct("received_at", "seq")), *names.values()).alias("_seqs"),
+    )
+    since = F.col("task_id").isNotNull() & ~F.col("is_clear") & (F.col("_clear").isNull() | (F.col("seq") > F.col("_clear")))
+    return (
+        p.join(marks, "worker_id")
+        .where(F.coalesce(F.array_contains("_seqs", F.col("seq")), F.lit(False)) | since)
+        .select(*p.columns)
+        .dropDuplicates(["worker_id", "seq"])
+    )
+
+
+def fold_parsed(p: DataFrame) -> DataFrame:
+    """``fold_heartbeats`` over parsed heartbeats."""
     state = p.groupBy("worker_id").agg(
         F.max_by(F.struct("received_at", "action", "error"), "seq").alias("_last"),
         F.max(F.when(F.col("is_clear"), F.col("seq"))).alias("_last_clear"),

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from dropyard.schemas import TABLES
-from dropyard.sources.store import path_exists
+from dropyard.sources.store import is_file, path_exists
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,6 +21,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def stream_log(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+    """A landed log, one file or a folder of files, as a stream."""
+    if is_file(spark, path):
+        # a file stream source watches a folder or a glob; a one-character
+        # class turns a single file into a glob that matches just that file
+        path = f"{path[:-1]}[{path[-1]}]"
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(path)
+
+
 class Tables:
     """Lazy accessor for the tables of one data folder: ``Tables(spark, d).shop_orders``."""
 

@@ -1,61 +1,75 @@
 """One streaming job that keeps the store's tables current from its landed logs.
 
 The order webhooks, pull pages and worker task reports are read as file streams
-with explicit schemas and unioned into one envelope, so every micro-batch sees
-all three logs and applies them in a fixed order: orders (both feeds), then task
-reports, then alerts. Each batch reads the tables of the last committed batch,
-writes its own complete version of every table (named by batch id), and only
-then writes its commit marker. A batch retried after a failure finds its
-versions already complete and writes nothing twice, and a restart resumes from
-the checkpoint with the last committed tables.
-
-Rows that share a seq are copies; a seq already applied in an earlier batch is
-skipped, so redelivery never changes a table.
+with explicit schemas and unioned into one envelope. Everything about an order lies
+in one bucket, by a hash of its order key: its versions, lines, tasks, reports and
+alerts. A micro-batch adds its rows to their buckets, and there works out the tables
+anew, from the rows that the data folder gave and all that has landed. So the tables
+do not depend on how the logs were split or in which order their files came, copies
+change nothing, and buckets that a batch doesn't touch keep their files.
+
+A late page can show that a pull had stopped before a page that was taken already;
+the orders of that page are then worked out again without it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from types import SimpleNamespace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructType, TimestampType
 
 from dropyard.functions.columns import DEFAULT_AS_OF
+from dropyard.functions.ids import Ids, arrival_ranks
+from dropyard.functions.variant import parse_json
 from dropyard.operators import catalog as C
 from dropyard.operators import ingest as I
 from dropyard.operators import notifications as N
 from dropyard.operators import reports as R
 from dropyard.operators import updates as U
-from dropyard.plans.ingest import State, run_order_batch
+from dropyard.plans.arrivals import PAGE_FLAGS
+from dropyard.plans.ingest import batch_summary
 from dropyard.schemas import (
     NOTIFICATIONS,
     ORDER_LINES,
     ORDER_PAGES,
     ORDER_WEBHOOKS,
-    PRODUCTS,
     PURCHASE_TASKS,
     SHOP_ORDERS,
     TASK_UPDATES,
 )
-from dropyard.sources.store import BatchLog, TableStore, is_file, list_dirs, materialize, release_kept
-from dropyard.sources.tables import read_table
-
-SEEN = StructType([StructField("feed", StringType()), StructField("seq", LongType())])
-SEQS = StructType([StructField("seq", LongType())])
-VERSION_LOG = StructType(
-    [StructField("seq", LongType()), StructField("position", LongType()), StructField("order_key", StringType())]
-)
-MARKS = StructType(
-    [StructField("task_id", LongType())]
-    + [f for f in TASK_UPDATES.fields if f.name in ("seq", "state", "error_message", "supplier_order_id", "last_action", "received_at")]
-)
-STATE_TABLES = {
-    "shop_orders": SHOP_ORDERS,
-    "order_lines": ORDER_LINES,
-    "purchase_tasks": PURCHASE_TASKS,
-    "notifications": NOTIFICATIONS,
-    "products": PRODUCTS,
-    "update_marks": MARKS,
+from dropyard.sources.live import LiveStore, bucket_of
+from dropyard.sources.store import materialize
+from dropyard.sources.tables import read_table, stream_log
+
+
+def _plus(schema: StructType, *fields: tuple) -> StructType:
+    out = StructType(list(schema.fields))
+    for name, kind in fields:
+        out = out.add(name, kind)
+    return out
+
+
+KEY = ("order_key", StringType())
+ARRIVAL = (("seq", LongType()), ("position", IntegerType()), ("received_at", TimestampType()))
+#: Tables of the stream. ``given_`` tables hold the data folder's rows, the others those of now.
+STATE = {
+    "shop_orders": _plus(SHOP_ORDERS, ("versions", IntegerType()), ("created", BooleanType())),
+    "order_lines": _plus(ORDER_LINES, KEY),
+    "purchase_tasks": _plus(PURCHASE_TASKS, KEY, ("created", BooleanType())),
+    "notifications": _plus(NOTIFICATIONS, KEY),
+    "order_versions": _plus(StructType([f for f in SHOP_ORDERS.fields if f.name != "order_id"]), *ARRIVAL, ("cancelled_flag", BooleanType())),
+    "line_versions": _plus(
+        StructType([f for f in ORDER_LINES.fields if f.name not in ("line_id", "order_id")]), KEY, *ARRIVAL, ("line_position", IntegerType())
+    ),
+    "task_reports": _plus(TASK_UPDATES, KEY),
+    "order_events": StructType().add("order_id", "long").add("event_key", "string").add(*KEY),
+    "delivered": StructType().add("event_key", "string").add(*KEY),
 }
+#: The highest id in use, by table.
+HIGHEST = {"shop_orders": "order_id", "order_lines": "line_id", "purchase_tasks": "task_id", "notifications": "notification_id"}
 ENVELOPE_COLUMNS = (
     [f.name for f in ORDER_WEBHOOKS.fields]
     + [f.name for f in ORDER_PAGES.fields if f.name not in ("seq", "received_at", "body")]
@@ -77,7 +91,10 @@ def _envelope(df: DataFrame, feed: str) -> DataFrame:
 
 
 class StoreStream:
-    """The shared micro-batch job over the order feeds and/or the task reports."""
+    """The shared micro-batch job over the order feeds and/or the task reports.
+
+    ``deliver`` hands out every new alert once; ``dashboard`` keeps a row of headline numbers.
+    """
 
     def __init__(
         self,
@@ -90,6 +107,8 @@ class StoreStream:
         max_files_per_trigger: int | None = None,
         as_of: str = DEFAULT_AS_OF,
         dashboard: bool = False,
+        deliver: bool = False,
+        buckets: int = 32,
     ):
         self.spark = spark
         self.data_dir = data_dir
@@ -100,134 +119,182 @@ class StoreStream:
         self.max_files = max_files_per_trigger
         self.as_of = as_of
         self.dashboard = dashboard
-        self.tables = TableStore(spark, self.root + "/tables")
-        self.log = BatchLog(spark, self.root + "/log")
-
-    # ------------------------------------------------------------------ state
-
-    def committed(self) -> list[int]:
-        return sorted(int(n[6:]) for n in list_dirs(self.spark, self.root + "/log/commits") if n.startswith("batch="))
-
-    def last_committed(self, before: int | None = None) -> int | None:
-        done = [b for b in self.committed() if before is None or b < before]
-        return done[-1] if done else None
+        self.deliver = deliver
+        self.buckets = buckets
 
-    def initial(self, name: str) -> DataFrame:
-        if name == "update_marks":
-            return self.spark.createDataFrame([], MARKS)
-        return read_table(self.spark, self.data_dir, name)
-
-    def table(self, name: str, upto: int | None) -> DataFrame:
-        versions = [v for v in self.tables.versions(name) if upto is not None and v <= upto]
-        if not versions:
-            return self.initial(name)
-        return self.tables.read(name, STATE_TABLES[name], versions[-1])
+    def store(self) -> LiveStore:
+        """The tables as the last complete batch left them."""
+        return LiveStore(self.spark, self.data_dir, f"{self.root}/store", self.buckets)
 
     # ------------------------------------------------------------------ batch
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        prev = self.last_committed(before=batch_id)
-        if batch_id in self.committed():
+        store = self.store()
+        if not store.run:
+            self._take_over(store)
+        if store.run > batch_id + 1:  # committed before a restart
             return
-        seen = self.log.read("seen", SEEN, prev)
-        fresh = materialize(batch.join(seen, ["feed", "seq"], "left_anti").dropDuplicates(["feed", "seq"]))
-        st = {name: self.table(name, prev) for name in STATE_TABLES}
-        orders, lines, tasks, notes = st["shop_orders"], st["order_lines"], st["purchase_tasks"], st["notifications"]
-        new_tasks = None
-
+        new: dict[str, DataFrame] = {}
+        touched: set[int] = set()
+        gone = None
         if self.orders:
-            webhooks = fresh.where(F.col("feed") == "webhook").select(*ORDER_WEBHOOKS.fieldNames())
-            new_pages = fresh.where(F.col("feed") == "pull").select(
-                *[F.col("page_body").alias("body") if c == "body" else F.col(c) for c in ORDER_PAGES.fieldNames()]
-            )
-            pages_all = self.log.read("pages", ORDER_PAGES, prev).unionByName(new_pages)
-            applied = self.log.read("applied_pages", SEQS, prev)
-            versions = I.order_versions(webhooks, pages_all, skip_page_seqs=applied)
-            state = State(orders, lines, tasks, st["products"], notes)
-            b = run_order_batch(state, None, None, versions=versions)
-            orders = b.orders.select(*SHOP_ORDERS.fieldNames())
-            lines = b.lines.select(*ORDER_LINES.fieldNames())
-            new_tasks = b.new_tasks.select(*PURCHASE_TASKS.fieldNames())
-            tasks = tasks.unionByName(new_tasks)
-            notes = b.notifications
-            taken = I.read_order_pages(pages_all).where("taken").select("seq").join(applied, "seq", "left_anti")
-            self.log.append("pages", new_pages, batch_id)
-            self.log.append("applied_pages", taken, batch_id)
-            self.log.append("versions", b.versions.select("seq", F.col("position").cast("bigint"), "order_key"), batch_id)
-            self.log.append("order_events", b.events, batch_id)
-            self.log.append("new_tasks", new_tasks, batch_id)
-
-        marks = st["update_marks"]
+            versions, gone = self._new_versions(store, batch)
+            new["order_versions"] = versions.select(*STATE["order_versions"].fieldNames())
+            new["line_versions"] = I.explode_line_items(versions).select(*STATE["line_versions"].fieldNames())
+            touched |= self._buckets_of(versions)
+            if gone is not None:
+                touched |= self._buckets_of(store.read("order_versions", STATE["order_versions"]).join(gone, "seq", "left_semi"))
         if self.updates:
-            upd = fresh.where(F.col("feed") == "update").select(*TASK_UPDATES.fieldNames())
-            acc = upd.where(U.accepted())
-            cols = ["seq", "state", "error_message", "supplier_order_id", "last_action", "received_at"]
-            merged_marks = (
-                marks.unionByName(acc.select("task_id", *cols))
-                .groupBy("task_id")
-                .agg(F.max_by(F.struct(*cols), "seq").alias("m"))
-                .select("task_id", *[F.col(f"m.{c}").alias(c) for c in cols])
-            )
-            changed = merged_marks.join(marks.select("task_id", F.col("seq").alias("_old")), "task_id", "left").where(
-                F.col("_old").isNull() | (F.col("_old") != F.col("seq"))
-            )
-            changes = changed.join(tasks.select("task_id"), "task_id", "left_semi").select(
-                "task_id",
-                U.trimmed(F.col("state")).alias("state"),
-                "error_message",
-                "supplier_order_id",
-                "last_action",
-                F.col("received_at").alias("updated_at"),
+            new["task_reports"] = self._new_reports(store, batch)
+            touched |= self._buckets_of(new["task_reports"])
+        if touched:
+            self._work_out(store, sorted(touched), new, gone)
+        store.commit()
+
+    def _buckets_of(self, rows: DataFrame) -> set[int]:
+        return {r[0] for r in rows.select(bucket_of("order_key", self.buckets)).distinct().collect()}
+
+    def _take_over(self, store: LiveStore) -> None:
+        """Deal the data folder's tables into buckets, each row to those of its order."""
+        every = range(self.buckets)
+        orders = store.shop_orders.withColumns({"versions": F.lit(0), "created": F.lit(False)})
+        keys = orders.select("order_id", "order_key")
+        tasks = store.purchase_tasks.join(keys, "order_id", "left").withColumn("created", F.lit(False))
+        event = F.col("event_key")
+        notes = (
+            store.notifications.withColumn("_task", F.regexp_extract(event, r"^task:(-?[0-9]+):", 1).try_cast("bigint"))
+            .join(tasks.select(F.col("task_id").alias("_task"), F.col("order_key").alias("_of_task")), "_task", "left")
+            .join(keys.withColumnRenamed("order_key", "_of_order"), "order_id", "left")
+            .withColumn(
+                "order_key",
+                F.coalesce(F.nullif(F.regexp_extract(event, "^order:(.*):[^:]*$", 1), F.lit("")), "_of_task", "_of_order", self._task_key(F.col("_task")), event),
             )
-            events = materialize(N.task_notifications(upd, tasks, orders, lines).select(*N.EVENT_COLUMNS))
-            tasks = C.apply_task_changes(tasks, changes)
-            merged = materialize(N.upsert_notifications(notes, events))
-            notes = N.apply_resolutions(merged, N.resolve_notifications(merged, events))
-            marks = merged_marks
-            self.log.append("task_events", events, batch_id)
-            self.log.append("quarantine", U.task_update_rejects(upd, tasks), batch_id)
-
-        out = {
-            "shop_orders": orders,
-            "order_lines": lines,
-            "purchase_tasks": tasks,
-            "notifications": notes,
-            "products": st["products"],
-            "update_marks": marks,
-        }
-        written = {name: self.tables.write(name, df.select(*STATE_TABLES[name].fieldNames()), batch_id) for name, df in out.items()}
-
-        initial_keys = self.initial("notifications").select("event_key")
-        delivered = self.log.read("deliveries", StructType([StructField("event_key", StringType())]), prev).select("event_key")
-        new_keys = (
-            written["notifications"].select("event_key", "event_type", "order_id", "created_at")
-            .join(initial_keys, "event_key", "left_anti")
-            .join(delivered, "event_key", "left_anti")
         )
-        self.log.append("deliveries", new_keys, batch_id)
+        tables = {"shop_orders": orders, "order_lines": store.order_lines.join(keys, "order_id", "left"), "purchase_tasks": tasks, "notifications": notes}
+        for name, rows in tables.items():
+            store.write(name, rows.select(*STATE[name].fieldNames()), every)
+            store.copy(name, f"given_{name}")
+        highest = [rows.agg(F.lit(name).alias("name"), F.max(HIGHEST[name]).alias("id")) for name, rows in tables.items()]
+        store.write("highest_ids", highest[0].union(highest[1]).union(highest[2]).union(highest[3]))
         if self.dashboard:
-            hidden = read_table(spark, self.data_dir, "hidden_entries")
-            row = R.order_kpis(written["shop_orders"], hidden, self.as_of).crossJoin(
-                R.visible_task_counts(written["purchase_tasks"], hidden)
+            store.write("dashboard", self._measures(orders, tasks))
+        store.commit()
+
+    @staticmethod
+    def _task_key(task_id):
+        """Stands for the order of a task that the store doesn't know."""
+        return F.concat(F.lit("task:"), task_id.cast("string"))
+
+    def _new_versions(self, store: LiveStore, batch: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """Order versions that the batch brings, and the seqs of earlier pages that its pages put behind a stop."""
+        webhooks = batch.where(F.col("feed") == "webhook").select(*ORDER_WEBHOOKS.fieldNames())
+        checked = materialize(I._webhook_checks(webhooks, I.DEFAULT_SECRET))
+        store.append("webhooks_quarantine", checked.where("not accepted").select(*ORDER_WEBHOOKS.fieldNames(), "reason"))
+        pages = batch.where(F.col("feed") == "pull").withColumn("body", F.col("page_body")).select(*ORDER_PAGES.fieldNames())
+        earlier = store.read("page_flags", PAGE_FLAGS)
+        pages = I._dedupe(pages).join(earlier.select("seq"), "seq", "left_anti")
+        flags = store.append("page_flags", I.page_flags(pages).select(*[F.col(f.name).cast(f.dataType) for f in PAGE_FLAGS]))
+        before = earlier.join(flags.select("run_id").distinct(), "run_id", "left_semi")
+        taken = materialize(I.walk_flags(before.unionByName(flags)).where("taken").select("seq"))
+        gone = None
+        if "page_flags" in store.paths:
+            gone = materialize(I.walk_flags(before).where("taken").select("seq").join(taken, "seq", "left_anti"))
+            gone = None if gone.isEmpty() else gone
+        nodes = I.page_node_versions(pages.join(taken, "seq", "left_semi").withColumn("_v", parse_json("body")))
+        return materialize(I.with_keys(I.normalize_webhook_versions(None, checked=checked).unionByName(nodes))), gone
+
+    def _new_reports(self, store: LiveStore, batch: DataFrame) -> DataFrame:
+        """The batch's reports with the order key of their task; those without a state or a known task are noted."""
+        reports = U.distinct_updates(batch.where(F.col("feed") == "update").select(*TASK_UPDATES.fieldNames()))
+        tasks = store.read("purchase_tasks", STATE["purchase_tasks"]).select("task_id", F.col("order_key").alias("_known"))
+        routed = materialize(
+            reports.join(tasks, "task_id", "left")
+            .withColumn("reason", F.when(~U.accepted(), "state_required").when(F.col("_known").isNull(), "unknown_task"))
+            .withColumn("order_key", F.coalesce("_known", self._task_key(F.col("task_id"))))
+        )
+        store.append("task_updates_quarantine", routed.where("reason is not null").select("seq", "task_id", "reason"))
+        return routed.where(U.accepted()).select(*STATE["task_reports"].fieldNames())
+
+    def _work_out(self, store: LiveStore, touched: list[int], new: dict[str, DataFrame], gone: DataFrame | None) -> None:
+        """Write the tables of the touched buckets anew, from given rows and everything landed."""
+
+        def now(name: str) -> DataFrame:
+            return store.read(name, STATE[name], touched)
+
+        def given(name: str) -> DataFrame:
+            return store.read(f"given_{name}", STATE[name], touched)
+
+        def landed(name: str, *key: str) -> DataFrame:
+            rows = now(name)
+            if name not in new:
+                return rows
+            if gone is not None and name != "task_reports":
+                rows = rows.join(gone, "seq", "left_anti")
+            return store.write(name, rows.unionByName(new[name]).dropDuplicates(list(key)), touched)
+
+        highest = dict(store.read("highest_ids", StructType().add("name", "string").add("id", "long")).collect())
+
+        def ids(name: str, ranks: DataFrame | None = None) -> Ids:
+            return Ids(ranks, now(name), highest[name] or 0)
+
+        versions = landed("order_versions", "order_key", "seq", "position")
+        line_versions = landed("line_versions", "order_key", "seq", "position", "line_position")
+        reports = landed("task_reports", "seq")
+        ranks = arrival_ranks(versions)
+        orders = store.write("shop_orders", I.upsert_orders(given("shop_orders"), versions, ids("shop_orders", ranks)), touched)
+        lines = store.write(
+            "order_lines", I.upsert_line_items(given("order_lines"), orders, line_versions, ids("order_lines", ranks)), touched
+        )
+        created = I.create_tasks(given("purchase_tasks"), lines, store.products, line_versions, ids=ids("purchase_tasks", ranks))
+        tasks = materialize(
+            given("purchase_tasks").unionByName(
+                created.join(orders.select("order_id", "order_key"), "order_id").withColumn("created", F.lit(True))
             )
-            self.log.append("dashboard", row.withColumn("batch_id", F.lit(batch_id)), batch_id)
-        self.log.append("seen", fresh.select("feed", "seq"), batch_id)
-        self.log.append("commits", spark.range(1).select(F.lit(batch_id).alias("batch_id")), batch_id)
-        release_kept()
+        )
+        order_events = N.order_notifications(versions, orders, given("shop_orders")).select(*N.EVENT_COLUMNS, "order_key")
+        task_events = N.task_notifications(reports, tasks, orders, lines).join(reports.select("seq", "order_key"), "seq")
+        events = materialize(order_events.unionByName(task_events.select(*order_events.columns)))
+        store.write("order_events", events.where("task_id is null").select(*STATE["order_events"].fieldNames()), touched)
+        after = store.write("purchase_tasks", C.apply_task_changes(tasks, U.apply_task_updates(tasks, reports)), touched)
+        merged = materialize(N.upsert_notifications(given("notifications"), events, ids("notifications")))
+        owners = given("notifications").select("event_key", "order_key").union(events.select("event_key", "order_key")).dropDuplicates(["event_key"])
+        notes = N.apply_resolutions(merged, N.resolve_notifications(merged, events)).join(owners, "event_key")
+        notes = store.write("notifications", notes.select(*STATE["notifications"].fieldNames()), touched)
+        if self.deliver:
+            delivered = now("delivered")
+            fresh = materialize(
+                notes.join(given("notifications"), "event_key", "left_anti").join(delivered, "event_key", "left_anti")
+                .select("event_key", "order_key", "event_type", "order_id", "created_at")
+            )
+            store.write("delivered", delivered.unionByName(fresh.select("event_key", "order_key")), touched)
+            store.append("deliveries", fresh.drop("order_key"))
+        if self.dashboard:
+            self._refresh_dashboard(store, (now("shop_orders"), now("purchase_tasks")), (orders, after))
+        used = [rows.agg(F.lit(name).alias("name"), F.max(HIGHEST[name]).alias("id")) for name, rows in
+                {"shop_orders": orders, "order_lines": lines, "purchase_tasks": after, "notifications": notes}.items()]
+        most = used[0].union(used[1]).union(used[2]).union(used[3]).collect()
+        store.write("highest_ids", self.spark.createDataFrame(
+            [(name, max(top or 0, highest[name] or 0)) for name, top in most], "name string, id long").coalesce(1))
+
+    # ------------------------------------------------------------------ dashboard
+
+    def _measures(self, orders: DataFrame, tasks: DataFrame) -> DataFrame:
+        hidden = read_table(self.spark, self.data_dir, "hidden_entries")
+        return R.order_kpis(orders, hidden, self.as_of).crossJoin(R.visible_task_counts(tasks, hidden))
+
+    def _refresh_dashboard(self, store: LiveStore, old: tuple[DataFrame, DataFrame], new: tuple[DataFrame, DataFrame]) -> None:
+        """Take the touched buckets' old rows out of the headline numbers and put the new ones in."""
+        added = self._measures(*new)
+        row = store.read("dashboard", added.schema)
+        parts = [row, self._measures(*old).select(*[(-F.col(c)).alias(c) for c in row.columns]), added]
+        total = parts[0].union(parts[1]).union(parts[2]).agg(*[F.sum(c).cast(added.schema[c].dataType).alias(c) for c in row.columns])
+        store.append("dashboard_history", store.write("dashboard", total).withColumn("batch", F.lit(store.run)))
 
     # ------------------------------------------------------------------ stream
 
     def source(self, name: str, schema: StructType) -> DataFrame:
         path = self.sources.get(name, f"{self.data_dir.rstrip('/')}/{name}.parquet")
-        if is_file(self.spark, path):
-            # a file stream source watches a folder or a glob; a one-character
-            # class turns a single file into a glob that matches just that file
-            path = f"{path[:-1]}[{path[-1]}]"
-        reader = self.spark.readStream.schema(schema)
-        if self.max_files:
-            reader = reader.option("maxFilesPerTrigger", self.max_files)
-        return reader.parquet(path)
+        return stream_log(self.spark, path, schema, self.max_files)
 
     def stream(self) -> DataFrame:
         parts = []
@@ -255,60 +322,26 @@ class StoreStream:
     # ------------------------------------------------------------------ results
 
     def final(self, name: str) -> DataFrame:
-        return self.table(name, self.last_committed())
+        return self.store().read(name, STATE[name])
 
     def order_summary(self) -> DataFrame:
         """Per order key with a version: versions, created, lines, new tasks, alerts."""
-        upto = self.last_committed()
-        versions = self.log.read("versions", VERSION_LOG, upto)
-        orders = self.final("shop_orders").select("order_key", "order_id")
-        stored = self.initial("shop_orders").select("order_key").withColumn("_stored", F.lit(True))
-        per_key = versions.groupBy("order_key").agg(F.count(F.lit(1)).cast("int").alias("versions"))
-        lines = self.final("order_lines").groupBy("order_id").agg(F.count(F.lit(1)).cast("int").alias("lines"))
-        new_tasks = self.log.read("new_tasks", PURCHASE_TASKS, upto).groupBy("order_id").agg(
-            F.count(F.lit(1)).cast("int").alias("new_tasks")
-        )
-        ev_schema = self.spark.createDataFrame([], "seq long, position int, event_key string, event_type string, order_id bigint, task_id bigint, message string, metadata string, resolves boolean, received_at timestamp").schema
-        alerts = self.log.read("order_events", ev_schema, upto).groupBy("order_id").agg(
-            F.array_sort(F.collect_set("event_key")).alias("alerts")
-        )
-        return (
-            per_key.join(orders, "order_key", "left")
-            .join(stored, "order_key", "left")
-            .join(lines, "order_id", "left")
-            .join(new_tasks, "order_id", "left")
-            .join(alerts, "order_id", "left")
-            .select(
-                "order_key",
-                "versions",
-                F.col("_stored").isNull().alias("created"),
-                F.coalesce("lines", F.lit(0)).alias("lines"),
-                F.coalesce("new_tasks", F.lit(0)).alias("new_tasks"),
-                F.coalesce("alerts", F.array().cast("array<string>")).alias("alerts"),
-            )
-        )
+        return batch_summary(SimpleNamespace(
+            orders=self.final("shop_orders"),
+            lines=self.final("order_lines"),
+            new_tasks=self.final("purchase_tasks").where("created"),
+            events=self.final("order_events"),
+        ))
 
     def task_update_result(self) -> DataFrame:
-        marks = self.final("update_marks")
-        stored = self.initial("purchase_tasks").select("task_id")
-        return marks.join(stored, "task_id", "left_semi").select(
-            "task_id",
-            U.trimmed(F.col("state")).alias("state"),
-            "error_message",
-            "supplier_order_id",
-            "last_action",
-            F.col("received_at").alias("updated_at"),
-        )
+        """The last report on each task that the data folder holds."""
+        return U.apply_task_updates(read_table(self.spark, self.data_dir, "purchase_tasks"), self.final("task_reports"))
 
     def deliveries(self) -> DataFrame:
-        schema = StructType(
-            [StructField("event_key", StringType()), StructField("event_type", StringType()),
-             StructField("order_id", LongType()), StructField("created_at", NOTIFICATIONS["created_at"].dataType)]
-        )
-        return self.log.read("deliveries", schema, self.last_committed())
+        """Every alert handed out, once, as it is now."""
+        keys = self.store().read("deliveries", StructType().add("event_key", "string"))
+        return keys.join(self.final("notifications"), "event_key").select("event_key", "event_type", "order_id", "created_at")
 
     def dashboard_row(self) -> DataFrame:
-        hidden = read_table(self.spark, self.data_dir, "hidden_entries")
-        return R.order_kpis(self.final("shop_orders"), hidden, self.as_of).crossJoin(
-            R.visible_task_counts(self.final("purchase_tasks"), hidden)
-        )
+        store = self.store()
+        return store.read("dashboard", self._measures(store.shop_orders, store.purchase_tasks).schema)

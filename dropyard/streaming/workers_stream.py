@@ -1,72 +1,25 @@
-"""Worker status from the heartbeat stream, kept as keyed state per worker.
+"""Worker status kept current from the heartbeat stream.
 
-Heartbeat bodies are parsed on the JVM side; only the typed fields reach the
-per-worker state function, which folds a worker's new beats in seq order into
-its status row. The fold is sequential by nature, but each micro-batch hands a
-worker only the beats that arrived since the last batch.
-
-No event-time timeout is used: Spark drops rows behind the watermark for such
-operators, and heartbeats must never be dropped as late. Instead each batch's
-sink marks workers offline against the latest heartbeat time seen so far.
+Between batches only the heartbeats are kept that a worker's status can still depend
+on. A batch adds its own to them, so late heartbeats count like all others, and any
+order of arrival gives the same status.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from dropyard.operators.workers import parse_heartbeats
+from dropyard.operators.workers import decisive_beats, fold_parsed, parse_heartbeats
 from dropyard.schemas import WORKER_HEARTBEATS, WORKERS
-from dropyard.sources.store import BatchLog, TableStore, is_file, list_dirs
-
-STATUS = StructType([WORKERS["worker_id"], StructField("last_seq", LongType())] + [f for f in WORKERS.fields if f.name != "worker_id"])
-STATE = StructType([f for f in STATUS.fields if f.name != "worker_id"])
-CURRENT = ["current_task_id", "current_order_number", "current_customer_name", "current_product_name", "current_task_state"]
-SOURCE = {"current_task_id": "task_id", "current_order_number": "order_number", "current_customer_name": "customer_name",
-          "current_product_name": "product_name", "current_task_state": "task_state"}
-
-
-def _none(v):
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NaT else v
-
-
-def fold_worker(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply a worker's new heartbeats (in seq order) to its status state."""
-    names = [f.name for f in STATE.fields]
-    cur = dict(zip(names, state.get)) if state.exists else {n: None for n in names}
-    beats = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    last_seq = cur["last_seq"]
-    for b in beats.itertuples(index=False):
-        if last_seq is not None and b.seq <= last_seq:
-            continue
-        last_seq = b.seq
-        cur["last_heartbeat_at"] = b.received_at
-        cur["last_action"] = _none(b.action)
-        cur["last_error"] = _none(b.error)
-        if bool(b.is_clear):
-            for c in CURRENT:
-                cur[c] = None
-            cur["current_task_started_at"] = None
-            continue
-        task_id = _none(b.task_id)
-        if task_id is not None and task_id != cur["current_task_id"]:
-            cur["current_task_started_at"] = b.received_at
-        for c in CURRENT:
-            v = _none(getattr(b, SOURCE[c]))
-            if v is not None:
-                cur[c] = int(v) if c == "current_task_id" else v
-    cur["last_seq"] = last_seq
-    state.update(tuple(cur[n] for n in names))
-    row = {"worker_id": key[0], **cur}
-    yield pd.DataFrame([row], columns=[f.name for f in STATUS.fields])
+from dropyard.sources.live import LiveStore
+from dropyard.sources.tables import stream_log
 
 
 class WorkerStatusStream:
+    """Folds heartbeats into the table ``workers``; offline after ``threshold_seconds`` of silence."""
+
     def __init__(self, spark: SparkSession, data_dir: str, root: str, threshold_seconds: int = 120,
                  source: str | None = None, max_files_per_trigger: int | None = None):
         self.spark = spark
@@ -75,47 +28,35 @@ class WorkerStatusStream:
         self.threshold = int(threshold_seconds)
         self.source_path = source or f"{data_dir.rstrip('/')}/worker_heartbeats.parquet"
         self.max_files = max_files_per_trigger
-        self.tables = TableStore(spark, self.root + "/tables")
-        self.log = BatchLog(spark, self.root + "/log")
 
-    def latest(self, before: int | None = None) -> DataFrame | None:
-        versions = [v for v in self.tables.versions("workers") if before is None or v < before]
-        return self.tables.read("workers", STATUS, versions[-1]) if versions else None
+    def store(self) -> LiveStore:
+        return LiveStore(self.spark, self.data_dir, f"{self.root}/store")
 
-    def sink(self, changed: DataFrame, batch_id: int) -> None:
-        prev = self.latest(before=batch_id)
-        rows = changed if prev is None else prev.unionByName(changed)
-        merged = rows.groupBy("worker_id").agg(F.max_by(F.struct(*[f.name for f in STATE.fields]), "last_seq").alias("s"))
-        merged = merged.select("worker_id", *[F.col(f"s.{f.name}").alias(f.name) for f in STATE.fields])
-        self.tables.write("workers", merged, batch_id)
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        store = self.store()
+        if store.run > batch_id:  # committed before a restart
+            return
+        new = parse_heartbeats(batch)
+        kept = store.write("decisive_beats", decisive_beats(store.read("decisive_beats", new.schema).unionByName(new)))
+        now = kept.agg(F.max("received_at").alias("judged_at"))
+        store.commit(changed={"workers": fold_parsed(kept).crossJoin(now)})
 
     def run(self) -> None:
-        path = self.source_path
-        if is_file(self.spark, path):
-            path = f"{path[:-1]}[{path[-1]}]"
-        reader = self.spark.readStream.schema(WORKER_HEARTBEATS)
-        if self.max_files:
-            reader = reader.option("maxFilesPerTrigger", self.max_files)
-        beats = parse_heartbeats(reader.parquet(path))
-        out = beats.groupBy("worker_id").applyInPandasWithState(
-            fold_worker, STATUS, STATE, "update", GroupStateTimeout.NoTimeout
-        )
-        q = (
-            out.writeStream.foreachBatch(self.sink)
-            .outputMode("update")
+        """Process everything available, then stop (resumable from the checkpoint)."""
+        beats = stream_log(self.spark, self.source_path, WORKER_HEARTBEATS, self.max_files)
+        query = (
+            beats.writeStream.foreachBatch(self.process)
             .option("checkpointLocation", self.root + "/checkpoint")
             .trigger(availableNow=True)
             .start()
         )
-        q.awaitTermination()
+        query.awaitTermination()
 
     def result(self) -> DataFrame:
-        w = self.latest()
-        if w is None:
-            w = self.spark.createDataFrame([], STATUS)
-        now = w.agg(F.max("last_heartbeat_at").alias("_now"))
-        age = F.unix_micros("_now") - F.unix_micros("last_heartbeat_at")
-        return w.crossJoin(now).select(
+        """Each worker's status; online is judged at the latest time that any heartbeat was received."""
+        silence = F.unix_micros("judged_at") - F.unix_micros("last_heartbeat_at")
+        schema = StructType(list(WORKERS.fields)).add("judged_at", "timestamp")
+        return self.store().read("workers", schema).select(
             "worker_id", "last_heartbeat_at", "last_action", "current_task_id", "current_task_started_at",
-            F.coalesce(age < F.lit(self.threshold * 1_000_000), F.lit(False)).alias("online"),
+            F.coalesce(silence < self.threshold * 1_000_000, F.lit(False)).alias("online"),
         )

@@ -1,82 +1,124 @@
-"""Streams over logs split into several files, one file per micro-batch, with a
-restart from the checkpoint halfway: the final tables equal the batch jobs."""
+"""Streams over logs split into several files, with a restart from the checkpoint
+halfway: the final tables equal those of the batch jobs over the whole logs."""
 
 from __future__ import annotations
 
-import tempfile
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
+from dropyard.operators import notifications as N
 from dropyard.operators import updates as U
 from dropyard.operators import workers as W
 from dropyard.plans.ingest import State, batch_summary, run_order_batch
+from dropyard.plans.tasks import run_worker_reports
+from dropyard.sources.live import bucket_of
 from dropyard.sources.tables import Tables
 from dropyard.streaming.store_stream import StoreStream
 from dropyard.streaming.workers_stream import WorkerStatusStream
-
-
-def split_log(df, folder: str, parts: int, upto: int | None = None) -> None:
-    """Write the log in seq order as ``parts`` files, one write each (so file times follow seq)."""
-    bounds = df.select(F.percentile_approx("seq", [i / parts for i in range(1, parts)], 10000).alias("q")).first()["q"]
-    edges = [None, *bounds, None]
-    for i in range(parts if upto is None else upto):
-        lo, hi = edges[i], edges[i + 1]
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("seq") > lo)
-        if hi is not None:
-            cond = cond & (F.col("seq") <= hi)
-        df.where(cond).coalesce(1).write.mode("append").parquet(folder)
+from tests.builders import page, table, webhook
 
 
 def rows(df, cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
-def test_store_stream_equals_batch_after_restart(spark, root):
+def texts(df, cols):
+    return sorted(str([r[c] for c in cols]) for r in df.select(*cols).collect())
+
+
+def test_store_stream_equals_one_batch_however_the_logs_are_split(spark, root, tmp_path):
     data = f"{root}/sf0.001"
     t = Tables(spark, data)
-    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    paths = {n: f"{src}/{n}" for n in ("order_webhooks", "order_pages", "task_updates")}
-    for n in paths:
-        split_log(getattr(t, n), paths[n], 3, upto=2)
-    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    s = StoreStream(spark, data, out, sources=paths, max_files_per_trigger=1)
-    s.run()
-    for n in paths:
-        full = getattr(t, n)
-        split_log(full, paths[n] + "_rest", 3)
-    # restart on the complete logs: the first two thirds are already applied
-    for n in paths:
-        spark.read.parquet(paths[n] + "_rest").join(spark.read.parquet(paths[n]).select("seq").distinct(), "seq", "left_anti") \
-            .coalesce(1).write.mode("append").parquet(paths[n])
-    s2 = StoreStream(spark, data, out, sources=paths, max_files_per_trigger=1)
-    s2.run()
+    logs = ("order_webhooks", "order_pages", "task_updates")
+    paths = {n: f"{tmp_path}/{n}" for n in logs}
 
+    def stream():
+        return StoreStream(spark, data, f"{tmp_path}/out", sources=paths, max_files_per_trigger=1, dashboard=True, deliver=True, buckets=8)
+
+    # rows are dealt to files at random, so late versions and pages come first; some rows land twice
+    for part, rest in ((0, False), (1, True)):
+        for n in logs:
+            log = getattr(t, n)
+            some = F.pmod(F.xxhash64("seq"), F.lit(2)) == part
+            log.where(some | (F.lit(rest) & (F.col("seq") % 7 == 0))).coalesce(1).write.mode("append").parquet(paths[n])
+        stream().run()  # the second run starts from the checkpoint
+
+    s = stream()
     b = run_order_batch(State.of(t), t.order_webhooks, t.order_pages)
+    given = t.purchase_tasks
+    merged = SimpleNamespace(shop_orders=b.orders, order_lines=b.lines)
+    reports = run_worker_reports(merged, given.unionByName(b.new_tasks), b.notifications, t.task_updates)
+    # an order's alert is resolved by the first event of either kind
+    events = b.events.unionByName(reports["events"].select(*N.EVENT_COLUMNS))
+    alerts = N.upsert_notifications(t.notifications, events)
+    alerts = N.apply_resolutions(alerts, N.resolve_notifications(alerts, events)).cache()
     cols = ["order_key", "versions", "created", "lines", "new_tasks", "alerts"]
-    want = rows(batch_summary(b), cols)
-    got = rows(s2.order_summary(), cols)
-    assert got == want
+    assert rows(s.order_summary(), cols) == rows(batch_summary(b), cols)
+    for name, want, ids in (
+        ("shop_orders", b.orders, {"order_id"}),
+        ("order_lines", b.lines.drop("order_key"), {"order_id", "line_id"}),
+        ("purchase_tasks", reports["tasks"], {"order_id", "line_id", "task_id"}),
+        ("notifications", alerts, {"order_id", "notification_id", "href", "metadata"}),
+    ):
+        cols = [c for c in want.columns if c not in ids]
+        assert texts(s.final(name), cols) == texts(want, cols), name
+    for name, key in (("shop_orders", "order_id"), ("order_lines", "line_id"), ("purchase_tasks", "task_id"), ("notifications", "notification_id")):
+        assert s.final(name).groupBy(key).count().where("count > 1").isEmpty()
 
-    tasks_after_orders = t.purchase_tasks
     cols = ["task_id", "state", "error_message", "supplier_order_id", "last_action", "updated_at"]
-    assert rows(s2.task_update_result(), cols) == rows(U.apply_task_updates(tasks_after_orders, t.task_updates), cols)
+    assert texts(s.task_update_result(), cols) == texts(U.apply_task_updates(given, t.task_updates), cols)
+    new = alerts.join(t.notifications, "event_key", "left_anti")
+    assert texts(s.deliveries(), ["event_key", "event_type", "created_at"]) == texts(new, ["event_key", "event_type", "created_at"])
+    recount = s._measures(s.final("shop_orders"), s.final("purchase_tasks"))
+    assert s.dashboard_row().collect() == recount.collect()
+
 
-    # a rerun of everything adds nothing
-    before = {n: s2.final(n).count() for n in ("shop_orders", "order_lines", "purchase_tasks", "notifications")}
-    s3 = StoreStream(spark, data, out, sources=paths, max_files_per_trigger=1)
-    s3.run()
-    assert {n: s3.final(n).count() for n in before} == before
+def test_a_late_page_takes_back_what_lies_behind_its_stop(spark, tmp_path):
+    paths = {n: f"{tmp_path}/{n}" for n in ("order_webhooks", "order_pages")}
 
+    def land(name, *made_up):
+        table(spark, name, list(made_up)).coalesce(1).write.mode("append").parquet(paths[name])
 
-def test_worker_stream_equals_batch_fold(spark, root):
+    def stream():
+        return StoreStream(spark, f"{tmp_path}/none", f"{tmp_path}/out", updates=False, sources=paths, buckets=64)
+
+    land("order_webhooks", webhook(1, {"id": 1, "name": "first"}), webhook(9, {"id": 4, "name": "four"}))
+    land("order_pages", page(5, 7, 2, [{"legacyResourceId": "1", "name": "second"}, {"legacyResourceId": "2"}], True))
+    stream().run()
+    assert {r["order_key"]: r["order_number"] for r in stream().final("shop_orders").collect()} == {"1": "second", "2": "", "4": "four"}
+    before = stream().store().paths
+    land("order_webhooks", webhook(1, {"id": 1, "name": "first"}))
+    land("order_pages", page(6, 7, 1, [{"legacyResourceId": "3"}], False))
+    stream().run()
+    left = {r["order_key"]: (r["order_number"], r["versions"]) for r in stream().final("shop_orders").collect()}
+    assert left == {"1": ("first", 1), "3": ("", 1), "4": ("four", 1)}
+    bucket = "bucket=" + str(spark.range(1).select(bucket_of(F.lit("4"), 64)).first()[0])
+    kept = [p for p in before["shop_orders"] if p.endswith(bucket)]
+    assert kept and set(kept) <= set(stream().store().paths["shop_orders"])
+
+
+def test_worker_stream_equals_batch_fold_in_reverse(spark, root, tmp_path):
     data = f"{root}/sf0.001"
-    t = Tables(spark, data)
-    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    split_log(t.worker_heartbeats, f"{src}/beats", 3)
-    s = WorkerStatusStream(spark, data, tempfile.mkdtemp(prefix="run-", dir="/tmp"), source=f"{src}/beats",
-                           max_files_per_trigger=1)
-    s.run()
+    beats = Tables(spark, data).worker_heartbeats
+    low, high = beats.selectExpr("percentile_approx(seq, array(0.3, 0.7), 1000)").first()[0]
+
+    def land(condition):
+        beats.where(condition).coalesce(1).write.mode("append").parquet(f"{tmp_path}/beats")
+
+    def stream():
+        return WorkerStatusStream(spark, data, f"{tmp_path}/out", source=f"{tmp_path}/beats", max_files_per_trigger=1)
+
+    # the latest heartbeats land first, and some land twice
+    land(F.col("seq") > high)
+    land((F.col("seq") > low) & (F.col("seq") <= high))
+    stream().run()
+    land((F.col("seq") <= low) | (F.col("seq") % 5 == 0))
+    stream().run()
+    folded = W.fold_heartbeats(beats)
     cols = ["worker_id", "last_heartbeat_at", "last_action", "current_task_id", "current_task_started_at"]
-    assert rows(s.result(), cols) == rows(W.fold_heartbeats(t.worker_heartbeats), cols)
+    assert texts(stream().result(), cols) == texts(folded, cols)
+    now = beats.agg(F.max("received_at")).first()[0]
+    online = {r["worker_id"]: (now - r["last_heartbeat_at"]).total_seconds() < 120 for r in folded.collect()}
+    assert {r["worker_id"]: r["online"] for r in stream().result().collect()} == online
+    assert stream().store().read("decisive_beats", beats.schema).count() < beats.count()
