@@ -69,14 +69,3 @@ def as_timestamp(value: str | datetime | None) -> Column:
             value = value.replace(tzinfo=timezone.utc)
         value = value.astimezone(timezone.utc).isoformat()
     return F.lit(str(value)).cast("timestamp")
-
-
-def like_contains(value: Column | str, pattern: str) -> Column:
-    """Case-insensitive 'contains' with SQL wildcards: % any run, _ one character.
-
-    The pattern has no escape character; a backslash is an ordinary character, so
-    it is doubled before it reaches LIKE (whose default escape is the backslash).
-    Both sides are lower-cased with Unicode case folding.
-    """
-    escaped = pattern.replace("\\", "\\\\")
-    return F.lower(_col(value)).like("%" + escaped.lower() + "%")

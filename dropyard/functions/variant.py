@@ -17,11 +17,13 @@ def parse_json(c: Column | str) -> Column:
     """Parse JSON text (or UTF-8 bytes) into a VARIANT; NULL when the whole text is not one JSON value.
 
     ``try_parse_json`` ignores what follows the first value, so the text is parsed as
-    the first element of an array that must end right after it.
+    the first element of an array that must end right after it. The end is marked by
+    the text's own hash, which no text can contain.
     """
-    col = F.col(c) if isinstance(c, str) else c
-    framed = F.try_parse_json(F.concat(F.lit("["), col.cast("string"), F.lit(', "end"]')))
-    whole = (F.try_variant_get(framed, "$[1]", "string") == "end") & F.try_variant_get(framed, "$[2]", "variant").isNull()
+    col = (F.col(c) if isinstance(c, str) else c).cast("string")
+    end = F.sha2(col, 256)
+    framed = F.try_parse_json(F.concat(F.lit("["), col, F.lit(', "'), end, F.lit('"]')))
+    whole = (F.try_variant_get(framed, "$[1]", "string") == end) & F.try_variant_get(framed, "$[2]", "variant").isNull()
     return F.when(whole, F.try_variant_get(framed, "$[0]", "variant"))
 
 

@@ -164,9 +164,25 @@ def apply_task_changes(tasks: DataFrame, changes: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- catalog loads
 
 
+#: A JSON string, other text up to the next one, or a quote that opens no string.
+PIECES = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"]+|"'
+NUMBER = r"(?<![0-9.eE+-])(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?![0-9.eE+-])"
+#: Begins a text that stands for a number.
+MARK = "\\u0001"
+
+
+def _numbers_as_text(body: Column) -> Column:
+    """JSON with every number as a marked text, since parsing would write 12.50 as 12.5 and 1e3 as 1000.0."""
+    marked = F.transform(
+        F.regexp_extract_all(body, F.lit(PIECES), 0),
+        lambda p: F.when(p.startswith('"'), p).otherwise(F.regexp_replace(p, NUMBER, '"' + MARK.replace("\\", "\\\\") + '$1"')),
+    )
+    return F.array_join(marked, "")
+
+
 def _catalog_array(loads: DataFrame) -> DataFrame:
     """Per load: the parsed element array (or NULL) and an error code."""
-    v = parse_json("body")
+    v = parse_json(_numbers_as_text(F.col("body")))
     parsed = loads.withColumn("_v", v)
     arr = F.coalesce(v_array(F.col("_v")), v_array(v_field(F.col("_v"), "$.products")))
     return parsed.withColumn("_arr", arr).withColumn(
@@ -185,22 +201,35 @@ def read_catalog(loads: DataFrame) -> DataFrame:
         "load_id", F.posexplode("_arr").alias("position", "_e")
     )
     f = Fields(exploded.where(v_is_object(F.col("_e"))), "_e", {k: f"$.{k}" for k in CATALOG_FIELDS})
+
+    def number(n: str) -> Column:
+        return F.when(f.text(n).startswith("\x01"), F.substring(f.text(n), 2, 1000))
+
+    def text(n: str) -> Column:
+        return F.coalesce(number(n), f.text(n))
+
+    def decimal(n: str) -> Column:
+        return F.coalesce(number(n).try_cast(MONEY), f.decimal(n))
+
+    def truthy(n: str) -> Column:
+        return F.when(number(n).isNotNull(), number(n).try_cast("double") != 0).otherwise(f.truthy(n))
+
     return f.df.select(
         "load_id",
         F.col("position").cast("int").alias("position"),
-        *[f.text(n).alias(n) for n in ("sku", "asin", "amazon_url", "product_name")],
-        f.decimal("buy_price").alias("buy_price"),
-        f.decimal("sell_price").alias("sell_price"),
-        f.text("category").alias("category"),
-        F.when(f.v("is_active").isNull(), F.lit(True)).otherwise(f.truthy("is_active")).alias("is_active"),
-        f.text("stock_status").alias("stock_status"),
+        *[text(n).alias(n) for n in ("sku", "asin", "amazon_url", "product_name")],
+        decimal("buy_price").alias("buy_price"),
+        decimal("sell_price").alias("sell_price"),
+        text("category").alias("category"),
+        F.when(f.v("is_active").isNull(), F.lit(True)).otherwise(truthy("is_active")).alias("is_active"),
+        text("stock_status").alias("stock_status"),
         f.v("stock_status").isNull().alias("stock_status_absent"),
-        f.text("notes").alias("notes"),
+        text("notes").alias("notes"),
         f.v("notes").isNull().alias("notes_absent"),
         # raw truthiness of the identifying fields, needed by api-mode validation
-        f.truthy("sku").alias("_sku_truthy"),
-        f.truthy("asin").alias("_asin_truthy"),
-        f.truthy("amazon_url").alias("_url_truthy"),
+        truthy("sku").alias("_sku_truthy"),
+        truthy("asin").alias("_asin_truthy"),
+        truthy("amazon_url").alias("_url_truthy"),
     )
 
 

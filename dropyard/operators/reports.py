@@ -270,7 +270,11 @@ def search_orders(orders: DataFrame, search: str | None = "") -> DataFrame:
     term = (search or "").strip()
     if not term:
         return orders
-    fold = F.upper  # unlike lower case, it writes ß and ss alike
+
+    def fold(text):  # writes ß, ẞ and ss alike, and the lower case of İ like that letter itself
+        # without the concat, Catalyst takes upper(lower(x)) for upper(x)
+        return F.upper(F.concat(F.lower(text), F.lit("")))
+
     pattern = fold(F.lit("%" + term.replace("\\", "\\\\") + "%"))
     cond = (
         F.coalesce(F.like(fold("order_number"), pattern), F.lit(False))
@@ -298,6 +302,10 @@ def filter_by_status(orders: DataFrame, tasks: DataFrame, hidden: DataFrame, sta
     return flagged.where(cond).drop("_task_match")
 
 
+#: Pages that begin within so many rows are found by keeping the first rows of every task.
+FIRST_ROWS = 10_000
+
+
 def page_orders(
     orders: DataFrame,
     tasks: DataFrame,
@@ -315,8 +323,12 @@ def page_orders(
     )
     total = matched.agg(F.count(F.lit(1)).alias("total"))
     order = [F.col("created_at").desc_nulls_last(), F.col("order_id").desc()]
-    rows = matched.orderBy(*order).offset((page - 1) * per_page).limit(per_page)
-    rows = rows.withColumn("position", (F.row_number().over(Window.orderBy(*order)) + (page - 1) * per_page).cast("bigint"))
+    before = (page - 1) * per_page
+    if before < FIRST_ROWS:
+        rows = matched.orderBy(*order).offset(before).limit(per_page)
+        rows = rows.withColumn("position", (F.row_number().over(Window.orderBy(*order)) + before).cast("bigint"))
+    else:  # numbered in sorted ranges, so that no task sorts all rows before the page
+        rows = with_sequential_ids(matched, order, "position").where(F.col("position").between(before + 1, before + per_page))
     its_tasks = tasks.join(rows.select("order_id"), "order_id", "left_semi")
     out = with_rollup(rows, its_tasks).crossJoin(total)
     return out.select(

@@ -56,27 +56,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def reuse(df: DataFrame) -> DataFrame:
-    """Keep a DataFrame that several later steps read (memory, spilling to disk).
-
-    Only for deterministic plans: a lost block is recomputed from its lineage
-    and yields the same rows. Plans with non-deterministic ids use ``materialize``.
-    """
-    from pyspark import StorageLevel
-
-    _KEPT.append(df)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-_KEPT: list[DataFrame] = []
-
-
-def release_kept() -> None:
-    """Unpersist everything ``reuse`` kept (at the end of a batch or a day)."""
-    while _KEPT:
-        _KEPT.pop().unpersist()
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

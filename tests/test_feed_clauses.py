@@ -7,8 +7,9 @@ from decimal import Decimal
 import pytest
 
 from dropyard.operators import ingest as I
+from dropyard.operators import notifications as N
 from dropyard.operators import reports as R
-from tests.builders import page, table, webhook
+from tests.builders import empty, page, table, ts, webhook
 
 
 @pytest.mark.parametrize(
@@ -17,6 +18,7 @@ from tests.builders import page, table, webhook
         ('{"id": 1}', None),
         ('{"id": 1} xyz', "unparseable"),
         ('{"id": 1}{"id": 2}', "unparseable"),
+        ('{"id": 1}, "end"] xyz', "unparseable"),
         ('{"id": 1', "unparseable"),
         ("[1]", "unparseable"),
         ('{"id": " "}', "missing_id"),
@@ -47,7 +49,24 @@ def test_paged_values_and_stop(spark):
     assert [(r["order_key"], r["total_price"], r["currency"], r["item_count"]) for r in rows] == [("9", Decimal("3.10"), "GBP", 0)]
 
 
-def test_search_ignores_case_of_sharp_s(spark):
-    orders = table(spark, "shop_orders", [{"order_id": 1, "order_key": "1", "customer_name": "Ida Straße"}])
-    for term in ("STRASSE", "straße", "Strasse"):
+def test_search_ignores_case_of_every_letter(spark):
+    orders = table(spark, "shop_orders", [{"order_id": i, "order_key": str(i), "customer_name": n} for i, n in enumerate(["Ida Straße", "STRAẞE", "İpek"])])
+    for term in ("STRASSE", "straße", "Strasse", "STRAẞE"):
+        assert R.search_orders(orders, term).count() == 2
+    for term in ("İpek", "İpek".lower(), "İPEK"):
         assert R.search_orders(orders, term).count() == 1
+
+
+def test_late_pages_equal_early_ones(spark, monkeypatch):
+    orders = table(spark, "shop_orders", [{"order_id": i, "order_key": str(i), "created_at": ts(i % 3) if i % 4 else None} for i in range(23)])
+    tasks, hidden = empty(spark, "purchase_tasks"), empty(spark, "hidden_entries")
+    pages = [[tuple(r) for r in R.page_orders(orders, tasks, hidden, n, 10).orderBy("position").collect()] for n in (1, 2, 3, 4)]
+    assert [len(p) for p in pages] == [10, 10, 3, 0]
+    monkeypatch.setattr(R, "FIRST_ROWS", 0)
+    assert [[tuple(r) for r in R.page_orders(orders, tasks, hidden, n, 10).orderBy("position").collect()] for n in (1, 2, 3, 4)] == pages
+
+
+def test_unknown_actions_are_reported(spark):
+    actions = [("mark_read", None, None), ("mark_read", 1, None), ("mark_order_read", None, None), ("mark_all_read", None, None), ("archive", 1, 1), ("clear", None, None), ("", None, None)]
+    rows = [{"seq": i, "received_at": ts(i), "action": a, "notification_id": n, "order_id": o} for i, (a, n, o) in enumerate(actions)]
+    assert sorted(r["seq"] for r in N.read_action_errors(table(spark, "operator_actions", rows)).collect()) == [0, 2, 4, 6]
