@@ -13,7 +13,6 @@ from collections.abc import Callable, Iterable, Iterator
 from pyspark import TaskContext
 
 
-
 def use_task_threads() -> None:
     """Give the tokenizers library as many threads as Spark gives the task cores."""
     task = TaskContext.get()
@@ -24,7 +23,7 @@ def use_task_threads() -> None:
 class PieceCache(dict):
     """Maps a piece to its ids as unsigned 32-bit numbers in the machine's byte order, little-endian on all Spark hosts."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int] | bytes]], limit: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int] | bytes]], limit: int = 200_000):
         super().__init__()
         self._encode, self._limit = encode, limit
         self._older: dict[str, bytes] = {}
