@@ -355,6 +355,17 @@ def catalog_counts(products: DataFrame, loads: DataFrame) -> DataFrame:
     )
 
 
+def latest_buy_prices(loads: DataFrame) -> DataFrame:
+    """Per normalized SKU, the buy price in the last cleaned catalog row that has one."""
+    return (
+        _clean_with_flags(loads)
+        .where("_keep and buy_price is not null")
+        .groupBy(normalize_sku("sku").alias("sku_norm"))
+        .agg(F.max_by("buy_price", F.struct("received_at", "load_id", "position")).alias("buy_price"))
+        .where("sku_norm <> ''")
+    )
+
+
 def catalog_price_history(loads: DataFrame) -> DataFrame:
     """Per SKU, every cleaned catalog row that changed its buy or sell price, in load order.
 

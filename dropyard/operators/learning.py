@@ -1,13 +1,7 @@
-"""Learned helpers for the purchasing flow, trained with Spark ML (distributed
-fitting; no data is collected to the driver).
+"""Which open purchase tasks are likely to fail, learned from the finished ones.
 
-* ``task_outcome_model`` learns from finished tasks (purchased or failed) which
-  open tasks are likely to fail, from order, line and catalog features and the
-  smoothed failure rate of the task's SKU.
-* ``sku_match_suggestions`` proposes catalog products for unmapped SKUs by
-  Jaccard similarity of SKU character trigrams and title words, found with
-  MinHash locality-sensitive hashing, so candidates come from hash-bucket
-  equi-joins rather than from comparing every SKU with every product.
+The features are the order's, the line's and the catalog's, and how often tasks of
+the same SKU failed. Spark ML fits the model; no rows are collected to the driver.
 """
 
 from __future__ import annotations
@@ -15,9 +9,9 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, MinHashLSH, StandardScaler, VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropyard.functions.columns import normalize_sku, profit_base
@@ -25,6 +19,7 @@ from dropyard.operators.catalog import active_map, price_map
 
 FINISHED = ("purchased", "failed")
 PRIOR_WEIGHT = 5.0  # pseudo-count pulling a rare SKU's failure rate toward the overall rate
+FOLDS = 5  # parts of the past tasks; a task's SKU rate comes from the other parts
 FEATURES = ["log_quantity", "log_line_value", "has_buy_price", "margin_ratio", "log_order_total", "paid", "fulfilled",
             "sku_fail_rate", "sku_seen", "mapped"]
 
@@ -60,15 +55,32 @@ def task_features(tasks: DataFrame, lines: DataFrame, orders: DataFrame, product
     return out.fillna(0.0, subset=[c for c in FEATURES if c not in ("sku_fail_rate", "sku_seen")])
 
 
-def _with_sku_rate(df: DataFrame, train: DataFrame) -> DataFrame:
-    overall = train.agg(F.avg("label").alias("_p"))
-    rates = train.groupBy("sku_norm").agg(F.sum("label").alias("_f"), F.count(F.lit(1)).alias("_n"))
-    j = df.join(rates, "sku_norm", "left").crossJoin(overall)
-    return j.withColumn(
-        "sku_fail_rate",
-        ((F.coalesce("_f", F.lit(0)) + F.lit(PRIOR_WEIGHT) * F.col("_p")) / (F.coalesce("_n", F.lit(0)) + F.lit(PRIOR_WEIGHT)))
-        .cast("double"),
-    ).withColumn("sku_seen", F.log1p(F.coalesce("_n", F.lit(0)).cast("double"))).drop("_f", "_n", "_p")
+def _part(seed: int, parts: int) -> Column:
+    return F.pmod(F.xxhash64("task_id", F.lit(seed)), F.lit(parts)).cast("int")
+
+
+def with_sku_rate(tasks: DataFrame, past: DataFrame) -> DataFrame:
+    """Add the smoothed share of ``past`` tasks of the same SKU that failed, and how many there were.
+
+    Both tables have ``fold``: 0 to ``FOLDS`` - 1 for past tasks, ``FOLDS`` for others. Tasks
+    of a task's own fold don't count, so that no past task sees its own outcome.
+    """
+    others = F.array_except(F.sequence(F.lit(0), F.lit(FOLDS)), F.array("fold"))
+    rates = (
+        past.select("sku_norm", "label", F.explode(others).alias("fold"))
+        .groupBy("sku_norm", "fold")
+        .agg(F.sum("label").alias("_failed"), F.count(F.lit(1)).alias("_n"))
+    )
+    overall = rates.groupBy("fold").agg((F.sum("_failed") / F.sum("_n")).alias("_p"))
+    seen = F.coalesce("_n", F.lit(0))
+    rate = (F.coalesce("_failed", F.lit(0.0)) + PRIOR_WEIGHT * F.coalesce("_p", F.lit(0.0))) / (seen + PRIOR_WEIGHT)
+    return (
+        tasks.join(rates, ["sku_norm", "fold"], "left")
+        .join(overall, "fold", "left")
+        .withColumn("sku_fail_rate", rate)
+        .withColumn("sku_seen", F.log1p(seen.cast("double")))
+        .drop("_failed", "_n", "_p")
+    )
 
 
 def task_outcome_model(
@@ -77,17 +89,21 @@ def task_outcome_model(
     """Failure probability for every open task, with the held-out AUC of the model that scored it."""
     feats = task_features(tasks, lines, orders, products)
     finished = feats.where(F.col("state").isin(*FINISHED))
-    train, held = finished.randomSplit([0.8, 0.2], seed)
+    held_out = _part(seed, 5) == 0
+    train = finished.where(~held_out).withColumn("fold", _part(seed + 1, FOLDS))
+    held = finished.where(held_out).withColumn("fold", F.lit(FOLDS))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
-    model = pipeline.fit(_with_sku_rate(train, train))
-    scored_held = model.transform(_with_sku_rate(held, train))
+    model = pipeline.fit(with_sku_rate(train, train))
+    scored_held = model.transform(with_sku_rate(held, train))
     auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored_held)
-    open_tasks = feats.where(~F.col("state").isin(*FINISHED) & ~F.lower("state").startswith("cancel"))
-    scored = model.transform(_with_sku_rate(open_tasks, train))
+    open_tasks = feats.where(~F.col("state").isin(*FINISHED) & ~F.lower("state").startswith("cancel")).withColumn(
+        "fold", F.lit(FOLDS)
+    )
+    scored = model.transform(with_sku_rate(open_tasks, train))
     p = vector_to_array("probability")[1]
     return scored.select(
         "task_id", "state", "sku_norm",
@@ -95,50 +111,3 @@ def task_outcome_model(
         (p >= F.lit(watch_at)).alias("watch"),
         F.lit(float(auc)).alias("held_out_auc"),
     )
-
-
-# --------------------------------------------------------------------------- SKU suggestions
-
-NUM_FEATURES = 1 << 18
-
-
-def _tokens(sku: str, title: str) -> F.Column:
-    s = F.col(sku)
-    grams = F.transform(F.sequence(F.lit(1), F.greatest(F.length(s) - 2, F.lit(1))), lambda i: F.concat(F.lit("#"), F.substring(s, i, 3)))
-    words = F.filter(F.split(F.lower(F.coalesce(F.col(title), F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 1)
-    return F.array_distinct(F.concat(grams, words))
-
-
-def sku_match_suggestions(lines: DataFrame, products: DataFrame, k: int = 3, max_distance: float = 0.8) -> DataFrame:
-    """Up to ``k`` active products per unmapped SKU, by Jaccard similarity of SKU trigrams and title words."""
-    known = active_map(products).select("sku_norm")
-    ls = lines.select(normalize_sku("sku").alias("sku_norm"), "title").where(F.col("sku_norm") != "")
-    unmapped = ls.join(known, "sku_norm", "left_anti")
-    per_sku = (
-        unmapped.groupBy("sku_norm", "title").agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("sku_norm")
-        .agg(F.max_by("title", F.struct("_n", "title")).alias("title"), F.sum("_n").alias("lines"))
-    )
-    catalog = products.where(F.col("is_active")).select(
-        "product_id", F.col("sku").alias("product_sku"), normalize_sku("sku").alias("p_sku"), "product_name"
-    ).where(F.col("p_sku") != "")
-    tf = HashingTF(inputCol="tokens", outputCol="vec", numFeatures=NUM_FEATURES, binary=True)
-    left = tf.transform(per_sku.withColumn("tokens", _tokens("sku_norm", "title")))
-    right = tf.transform(catalog.withColumn("tokens", _tokens("p_sku", "product_name")))
-    left = left.where(F.size("tokens") > 0)
-    right = right.where(F.size("tokens") > 0)
-    lsh = MinHashLSH(inputCol="vec", outputCol="hashes", numHashTables=8, seed=11).fit(left)
-    pairs = lsh.approxSimilarityJoin(left, right, max_distance, distCol="distance")
-    cand = pairs.select(
-        F.col("datasetA.sku_norm").alias("sku_norm"),
-        F.col("datasetA.title").alias("title"),
-        F.col("datasetA.lines").alias("lines"),
-        F.col("datasetB.product_id").alias("product_id"),
-        F.col("datasetB.product_sku").alias("product_sku"),
-        F.col("datasetB.product_name").alias("product_name"),
-        (F.lit(1.0) - F.col("distance")).alias("similarity"),
-    )
-    w = Window.partitionBy("sku_norm").orderBy(F.col("similarity").desc(), F.col("product_id").asc())
-    return cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
-        "sku_norm", "rank", "product_id", "product_sku", "product_name", "similarity", "title", "lines"
-    )

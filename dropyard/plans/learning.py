@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dropyard.operators import learning as L
+from dropyard.operators import matching as M
 from dropyard.sources.tables import Tables
 
 
@@ -15,4 +16,4 @@ def task_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sku_match_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return L.sku_match_suggestions(t.order_lines, t.products)
+    return M.sku_match_suggestions(t.order_lines, t.products)

@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from dropyard.operators import learning as L
+from dropyard.operators import matching as M
 from dropyard.operators import reports as R
 from dropyard.sources.tables import Tables
 from tests.builders import table, ts
@@ -91,8 +92,39 @@ def test_sku_suggestions_find_the_near_spelling(spark):
         {"line_id": 1, "order_id": 1, "line_key": "1", "sku": "TR-0005", "title": "Ceramic Tea Kettle"},
         {"line_id": 2, "order_id": 1, "line_key": "2", "sku": "tr-00005", "title": "Ceramic Tea Kettle"},
     ])
-    got = L.sku_match_suggestions(lines, products).collect()
+    got = M.sku_match_suggestions(lines, products).collect()
     best = [r for r in got if r["sku_norm"] == "TR-0005" and r["rank"] == 1]
     assert best and best[0]["product_id"] == 1
     assert all(r["product_id"] != 3 for r in got)  # inactive products are never suggested
     assert all(r["sku_norm"] != "TR-00005" for r in got)  # mapped SKUs need no suggestion
+
+
+def test_sku_suggestions_use_every_title(spark):
+    # Made-up rows: the SKU's rarer title is the one that names a product.
+    products = table(spark, "products", [
+        {"product_id": i, "sku": f"Q{i}{i}{i}", "product_name": name, "supplier_item_id": "a", "supplier_url": "u", "is_active": True}
+        for i, name in enumerate(["Blue Lamp Shade", "Oak Shelf", "Oak Shelf", "Oak Shelf", None])
+    ])
+    lines = table(spark, "order_lines", [
+        {"line_id": i, "order_id": i, "line_key": "1", "sku": "zz-9", "title": t}
+        for i, t in enumerate(["Sale", "Sale", None, "Lamp shade, blue"])
+    ])
+    got = M.sku_match_suggestions(lines, products).collect()
+    assert [(r["product_id"], r["similarity"], r["title"], r["lines"]) for r in got] == [(0, 0.5, "Lamp shade, blue", 4)]
+
+
+def test_similar_sets_finds_all_pairs(spark):
+    rng = random.Random(5)
+    sets = [sorted(rng.sample("abcdefghij", rng.randint(1, 6))) for _ in range(120)]
+    rows = spark.createDataFrame([(str(i), s) for i, s in enumerate(sets)], "text string, tokens array<string>")
+    got = {(int(r[0]), int(r[1])) for r in M.similar_sets(rows, rows, 0.6).collect()}
+    assert got == {(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets)
+                   if 10 * len({*a} & {*b}) >= 6 * len({*a} | {*b})}
+
+
+def test_a_past_task_does_not_see_its_own_outcome(spark):
+    rows = [(i, "A", float(i == 3), i % L.FOLDS) for i in range(10)]
+    past = spark.createDataFrame(rows, "task_id long, sku_norm string, label double, fold int")
+    rates = {r["task_id"]: r["sku_fail_rate"] for r in L.with_sku_rate(past, past).collect()}
+    assert rates[3] == rates[8] == 0  # they share a fold
+    assert all(abs(rates[i] - 1 / 8) < 1e-9 for i in range(10) if i not in (3, 8))
