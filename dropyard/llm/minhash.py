@@ -30,6 +30,8 @@ from dropyard.llm.staging import staged
 BANDS, ROWS = 36, 7
 #: Six standard deviations of the signature's estimate at a similarity of 0.8.
 MARGIN = 0.15
+#: Members outside a bucket's largest component that one task compares with the bucket.
+TILE = 256
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
@@ -94,16 +96,21 @@ def _sketcher(size: int, seed: int):
     return sketch
 
 
+def agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Estimated similarity from the last axis of two arrays of signatures; a byte agrees by chance once in 256."""
+    return ((a == b).mean(axis=-1) - 1 / 256) / (1 - 1 / 256)
+
+
+def _signatures(rows) -> np.ndarray:
+    return np.frombuffer(b"".join(rows), np.uint8).reshape(-1, BANDS * ROWS)
+
+
 def _agreement():
     @pandas_udf("double")
-    def agreement(a: pd.Series, b: pd.Series) -> pd.Series:
-        n = BANDS * ROWS
-        x = np.frombuffer(b"".join(a), np.uint8).reshape(-1, n)
-        y = np.frombuffer(b"".join(b), np.uint8).reshape(-1, n)
-        same = (x == y).mean(axis=1)
-        return pd.Series((same - 1 / 256) / (1 - 1 / 256))  # a byte agrees by chance once in 256
+    def of_pairs(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series(agreement(_signatures(a), _signatures(b)))
 
-    return agreement
+    return of_pairs
 
 
 def _linked(size: int, similarity: float):
@@ -125,16 +132,20 @@ def _linked(size: int, similarity: float):
     return linked
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
+def _likely(pairs: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose signatures are similar enough."""
     sign = classes.select("class_id", "signature")
-    likely = staged(
+    return staged(
         pairs.join(sign.toDF("a", "_sa"), "a")
         .join(sign.toDF("b", "_sb"), "b")
         .where(_agreement()("_sa", "_sb") >= similarity - MARGIN)
         .select("a", "b"),
         "pairs",
     )
+
+
+def _confirmed(likely: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough."""
     ids = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
     texts = staged(with_ids(docs, ids, "doc_id").dropDuplicates(["doc_id"]), "texts")
     return staged(
@@ -146,34 +157,89 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int,
     )
 
 
-def _apart(members: DataFrame, found: DataFrame, everyone: bool) -> DataFrame:
-    """Pairs of one bucket's members that are in different components so far.
+def _undecided(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Members of the buckets that still hold several components.
 
-    One of a pair is outside the bucket's largest component; the other is any member
-    (``everyone``) or one that the bucket's hash picks from the largest component.
+    ``outside`` is true for those outside the bucket's largest component, ``picked`` is
+    a member of that one, and ``tiles`` says over how many tasks the others are dealt.
     """
     placed = staged(
-        members.select("bucket", "class_id")
-        .join(found.withColumnRenamed("node", "class_id"), "class_id", "left")
+        members.join(found.withColumnRenamed("node", "class_id"), "class_id", "left")
         .select("bucket", "class_id", F.coalesce("component", "class_id").alias("component")),
         "placed",
     )
     picked = F.min(F.struct(F.xxhash64("bucket", "class_id"), "class_id")).getField("class_id")
-    largest = staged(
+    buckets = (
         placed.groupBy("bucket", "component")
         .agg(F.count(F.lit(1)).alias("n"), picked.alias("picked"))
         .groupBy("bucket")
-        .agg(F.count(F.lit(1)).alias("parts"), F.max(F.struct("n", "component", "picked")).alias("largest"))
-        .where("parts > 1")
-        .select("bucket", "largest.component", "largest.picked"),
-        "largest",
+        .agg(F.sum("n").alias("_all"), F.max(F.struct("n", "component", "picked")).alias("_most"))
+        .where("_all > _most.n")
+        .select("bucket", "_most.picked", F.col("_most.component").alias("_largest"), F.ceil((F.col("_all") - F.col("_most.n")) / TILE).cast("int").alias("tiles"))
     )
-    outside = placed.join(largest.withColumnRenamed("component", "_most"), "bucket").where("component <> _most")
-    if everyone:
-        others = placed.join(largest.select("bucket"), "bucket").toDF("bucket", "b", "_cb")
-        pairs = outside.withColumnRenamed("class_id", "a").join(others, "bucket").where("component <> _cb")
-    else:
-        pairs = outside.select(F.col("class_id").alias("a"), F.col("picked").alias("b"))
+    return staged(placed.join(buckets, "bucket").withColumn("outside", F.col("component") != F.col("_largest")).drop("_largest"), "undecided")
+
+
+def _comparer(at_least: float, nearest: bool):
+    """Compares the members that ask, which come first in their tile, with the tile's others as these stream by."""
+
+    def finish(ids: np.ndarray, best: np.ndarray, partner: np.ndarray) -> pa.RecordBatch:
+        near = best >= at_least
+        return pa.RecordBatch.from_arrays([pa.array(ids[near]), pa.array(partner[near])], ["a", "b"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, ids = None, np.empty(0, np.int64)
+        best = partner = parts = signs = None
+        for batch in batches:
+            bucket, tile, asks, node, part = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(5))
+            signatures = _signatures(batch.column(5).to_pylist())
+            new = (bucket[1:] != bucket[:-1]) | (tile[1:] != tile[:-1]) | (asks[1:] != asks[:-1])
+            cuts = [0, *(np.flatnonzero(new) + 1), len(node)]
+            for i, j in zip(cuts, cuts[1:]):
+                if i == j:
+                    continue
+                if asks[i]:
+                    if key == (bucket[i], tile[i]):  # the tile's asking members go on in this batch
+                        ids, parts, signs = np.append(ids, node[i:j]), np.append(parts, part[i:j]), np.vstack([signs, signatures[i:j]])
+                    else:
+                        if nearest and len(ids):
+                            yield finish(ids, best, partner)
+                        key, ids, parts, signs = (bucket[i], tile[i]), node[i:j], part[i:j], signatures[i:j]
+                    best, partner = np.full(len(ids), -1.0), np.zeros(len(ids), np.int64)
+                elif key == (bucket[i], tile[i]):  # no member asks in some tiles
+                    for at in range(i, j, TILE):
+                        to = min(at + TILE, j)
+                        alike = agreement(signs[:, None], signatures[None, at:to])
+                        alike[parts[:, None] == part[None, at:to]] = -1
+                        if nearest:
+                            k = alike.argmax(axis=1)
+                            top = alike[np.arange(len(ids)), k]
+                            partner = np.where(top > best, node[at:to][k], partner)
+                            best = np.maximum(top, best)
+                        else:
+                            a, b = np.nonzero(alike >= at_least)
+                            yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(node[at:to][b])], ["a", "b"])
+        if nearest and len(ids):
+            yield finish(ids, best, partner)
+
+    return compare
+
+
+def _alike(undecided: DataFrame, classes: DataFrame, at_least: float, nearest: bool) -> DataFrame:
+    """Pairs in different components with similar signatures: all of them, or each outside member's ``nearest``."""
+    tiles = F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), lambda t: F.struct(t.alias("tile"), F.lit(False).alias("asks")))
+    own = F.struct(F.pmod(F.xxhash64("class_id"), F.col("tiles")).cast("int").alias("tile"), F.lit(True).alias("asks"))
+    return (
+        undecided.withColumn("_t", F.explode(F.when(F.col("outside"), F.concat(tiles, F.array(own))).otherwise(tiles)))
+        .join(classes.select("class_id", "signature"), "class_id")
+        .select("bucket", "_t.tile", "_t.asks", "class_id", "component", "signature")
+        .repartition("bucket", "tile")
+        .sortWithinPartitions("bucket", "tile", F.desc("asks"))
+        .mapInArrow(_comparer(at_least, nearest), "a long, b long")
+    )
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
@@ -217,24 +283,26 @@ def near_duplicates(
             F.min(F.struct(F.xxhash64("class_id"), "class_id")).getField("class_id").alias("other_id"),
         )
         .where("n > 1")
-        .select("bucket", "first_id", "other_id"),
+        .select("bucket", "n", "first_id", "other_id"),
         "buckets",
     )
     members = staged(members.join(buckets, "bucket"), "members")
     tested = staged(
-        members.select(F.col("class_id").alias("a"), F.explode(F.array("first_id", "other_id")).alias("b"))
-        .where("a <> b")
-        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        .distinct(),
+        _ordered(members.select(F.col("class_id").alias("a"), F.explode(F.array("first_id", "other_id")).alias("b")).where("a <> b")),
         "tested",
     )
-    links = _confirmed(tested, classes, docs, words, similarity)
+    links = _confirmed(_likely(tested, classes, similarity), docs, words, similarity)
     found = connected_components(links)
 
-    # What is still apart is first compared with one document of each bucket's largest group, then with all others.
-    for everyone in (False, True):
-        pairs = staged(_apart(members, found, everyone).join(tested, ["a", "b"], "left_anti"), "tested")
-        links = _confirmed(pairs, classes, docs, words, similarity)
+    members = members.where("n > 2").select("bucket", "class_id")  # two members have met
+    for step in ("picked", "nearest", "all"):
+        undecided = _undecided(members, found)
+        if step == "picked":
+            pairs = undecided.where("outside").select(F.col("class_id").alias("a"), F.col("picked").alias("b"))
+        else:
+            pairs = _alike(undecided, classes, similarity - MARGIN, step == "nearest")
+        pairs = staged(_ordered(pairs).join(tested, ["a", "b"], "left_anti"), "tested")
+        links = _confirmed(_likely(pairs, classes, similarity) if step == "picked" else pairs, docs, words, similarity)
         tested = tested.union(pairs)
         found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
 

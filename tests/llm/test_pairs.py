@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from dropyard.llm import minhash
 from dropyard.llm.components import connected_components
 from dropyard.llm.embedding_dedup import near_vectors
 from dropyard.llm.minhash import near_duplicates
@@ -52,6 +53,39 @@ def test_near_duplicates_match_all_pairs(spark, size):
     assert [(r["component_id"], r["kept"]) for r in got if r["doc_id"] is None] == [(None, True)]
 
 
+def test_a_chain_of_near_duplicates_beside_a_large_group(spark, monkeypatch):
+    """Each text shares a bucket with many others, but links only with its neighbours in the chain."""
+    monkeypatch.setattr(minhash, "TILE", 8)
+    words = [f"w{i}" for i in range(400)]
+    texts = [" ".join(words[i * 6 : i * 6 + 100]) for i in range(40)]
+    texts += [" ".join([*words[:99], f"x{i}"]) for i in range(40)]
+    sets = [{*zip(t.split(), t.split()[1:])} for t in texts]
+    links = [(a, b) for b in range(80) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    want = smallest_reachable(range(80), links)
+    got = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), words=2).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == want
+
+
+@pytest.mark.parametrize("nearest", [False, True])
+def test_tiles_compare_each_outside_member_with_the_whole_bucket(spark, monkeypatch, nearest):
+    monkeypatch.setattr(minhash, "TILE", 4)
+    rng = np.random.default_rng(1)
+    base = rng.integers(0, 256, 252, np.uint8)
+    signs = [np.where(rng.random(252) < rng.uniform(0, 0.4), rng.integers(0, 256, 252, np.uint8), base) for _ in range(60)]
+    part = [0 if i < 40 else i for i in range(60)]
+    rows = [(b, i, part[i], i >= 40, 5) for b in (1, 2) for i in range(60)]
+    undecided = spark.createDataFrame(rows, "bucket long, class_id long, component long, outside boolean, tiles int")
+    classes = spark.createDataFrame([(i, bytearray(s.tobytes())) for i, s in enumerate(signs)], "class_id long, signature binary")
+    got = {(r["a"], r["b"]) for r in minhash._alike(undecided, classes, 0.65, nearest).collect()}
+    alike = {(a, b): float(minhash.agreement(signs[a], signs[b])) for a in range(40, 60) for b in range(60) if a != b}
+    want = {pair for pair, x in alike.items() if x >= 0.65}
+    if not nearest:
+        assert got == want
+        return
+    assert got <= want and {a for a, _ in got} == {a for a, _ in want}
+    assert all(alike[a, b] == max(x for (c, _), x in alike.items() if c == a) for a, b in got)
+
+
 def test_near_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(5, 32))
