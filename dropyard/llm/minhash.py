@@ -5,8 +5,9 @@ one class, and only one document per class goes further. Universal hash minima
 of the set form a signature; documents that agree on all minima of a band share
 a bucket. Inside a bucket, members are compared with a few representatives
 first; those that this leaves in different components are then compared with all
-others. Signatures discard pairs that are clearly too different, and the full
-sets decide the rest, so that no link rests on an estimate.
+others, in tiles that hold some members' sets while the others pass by. Signatures
+discard pairs that are clearly too different, and the full sets decide the rest, so
+that no link rests on an estimate.
 """
 
 from __future__ import annotations
@@ -28,10 +29,14 @@ from dropyard.llm.staging import staged
 #: 36 bands of 7 minima find a pair of similarity 0.8 with probability 0.9998,
 #: and a pair of similarity 0.1 with probability 0.000004.
 BANDS, ROWS = 36, 7
+#: A bucket's number leaves this remainder for its band.
+BAND_CODES = 64
 #: Six standard deviations of the signature's estimate at a similarity of 0.8.
 MARGIN = 0.15
 #: Members outside a bucket's largest component that one task compares with the bucket.
 TILE = 256
+#: Shingles of such members that one task holds at a time (more only if single documents are longer).
+TILE_SHINGLES = 1 << 20
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
@@ -144,10 +149,14 @@ def _likely(pairs: DataFrame, classes: DataFrame, similarity: float) -> DataFram
     )
 
 
+def _texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """One text of each of the ids (``doc_id``)."""
+    return staged(with_ids(docs, ids.distinct(), "doc_id").dropDuplicates(["doc_id"]), "texts")
+
+
 def _confirmed(likely: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
-    ids = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
-    texts = staged(with_ids(docs, ids, "doc_id").dropDuplicates(["doc_id"]), "texts")
+    texts = _texts(docs, likely.select(F.col("a").alias("doc_id")).union(likely.select("b")))
     return staged(
         likely.join(texts.toDF("a", "_ta"), "a")
         .join(texts.toDF("b", "_tb"), "b")
@@ -165,31 +174,40 @@ def _undecided(members: DataFrame, found: DataFrame) -> DataFrame:
     """
     placed = staged(
         members.join(found.withColumnRenamed("node", "class_id"), "class_id", "left")
-        .select("bucket", "class_id", F.coalesce("component", "class_id").alias("component")),
+        .select("bucket", "class_id", "n_shingles", F.coalesce("component", "class_id").alias("component")),
         "placed",
     )
     picked = F.min(F.struct(F.xxhash64("bucket", "class_id"), "class_id")).getField("class_id")
+    tiles = F.greatest((F.col("_all") - F.col("_most.n")) / TILE, (F.col("_long") - F.col("_most.long")) / TILE_SHINGLES)
     buckets = (
         placed.groupBy("bucket", "component")
-        .agg(F.count(F.lit(1)).alias("n"), picked.alias("picked"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("long"), picked.alias("picked"))
         .groupBy("bucket")
-        .agg(F.sum("n").alias("_all"), F.max(F.struct("n", "component", "picked")).alias("_most"))
+        .agg(F.sum("n").alias("_all"), F.sum("long").alias("_long"), F.max(F.struct("n", "component", "long", "picked")).alias("_most"))
         .where("_all > _most.n")
-        .select("bucket", "_most.picked", F.col("_most.component").alias("_largest"), F.ceil((F.col("_all") - F.col("_most.n")) / TILE).cast("int").alias("tiles"))
+        .select("bucket", "_most.picked", F.col("_most.component").alias("_largest"), F.ceil(tiles).cast("int").alias("tiles"))
+    )
+    return staged(
+        placed.drop("n_shingles").join(buckets, "bucket").withColumn("outside", F.col("component") != F.col("_largest")).drop("_largest"),
+        "undecided",
     )
-    return staged(placed.join(buckets, "bucket").withColumn("outside", F.col("component") != F.col("_largest")).drop("_largest"), "undecided")
 
 
-def _comparer(at_least: float, nearest: bool):
-    """Compares the members that ask, which come first in their tile, with the tile's others as these stream by."""
+def _likely_members(at_least: float):
+    """Members of each tile with a similar signature on its other side, in another component.
 
-    def finish(ids: np.ndarray, best: np.ndarray, partner: np.ndarray) -> pa.RecordBatch:
-        near = best >= at_least
-        return pa.RecordBatch.from_arrays([pa.array(ids[near]), pa.array(partner[near])], ["a", "b"])
+    A pair counts only in the first bucket that it shares, so its texts are read once.
+    """
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, ids = None, np.empty(0, np.int64)
-        best = partner = parts = signs = None
+    def rows(key, asks: bool, node: np.ndarray, part: np.ndarray, chosen: np.ndarray) -> pa.RecordBatch:
+        n = int(chosen.sum())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.full(n, key[0])), pa.array(np.full(n, key[1])), pa.array(np.full(n, asks)), pa.array(node[chosen]), pa.array(part[chosen])],
+            ["bucket", "tile", "asks", "class_id", "component"],
+        )
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key = ids = parts = signs = near = None
         for batch in batches:
             bucket, tile, asks, node, part = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(5))
             signatures = _signatures(batch.column(5).to_pylist())
@@ -198,45 +216,112 @@ def _comparer(at_least: float, nearest: bool):
             for i, j in zip(cuts, cuts[1:]):
                 if i == j:
                     continue
-                if asks[i]:
-                    if key == (bucket[i], tile[i]):  # the tile's asking members go on in this batch
-                        ids, parts, signs = np.append(ids, node[i:j]), np.append(parts, part[i:j]), np.vstack([signs, signatures[i:j]])
-                    else:
-                        if nearest and len(ids):
-                            yield finish(ids, best, partner)
-                        key, ids, parts, signs = (bucket[i], tile[i]), node[i:j], part[i:j], signatures[i:j]
-                    best, partner = np.full(len(ids), -1.0), np.zeros(len(ids), np.int64)
-                elif key == (bucket[i], tile[i]):  # no member asks in some tiles
+                same = key == (bucket[i], tile[i])
+                if asks[i] and same:  # the tile's asking members go on in this batch
+                    ids, parts, signs = np.append(ids, node[i:j]), np.append(parts, part[i:j]), np.vstack([signs, signatures[i:j]])
+                    near = np.zeros(len(ids), bool)
+                elif asks[i]:
+                    if key is not None:
+                        yield rows(key, True, ids, parts, near)
+                    key, ids, parts, signs = (bucket[i], tile[i]), node[i:j], part[i:j], signatures[i:j]
+                    near = np.zeros(len(ids), bool)
+                elif same:  # no member asks in some tiles
                     for at in range(i, j, TILE):
                         to = min(at + TILE, j)
-                        alike = agreement(signs[:, None], signatures[None, at:to])
-                        alike[parts[:, None] == part[None, at:to]] = -1
-                        if nearest:
-                            k = alike.argmax(axis=1)
-                            top = alike[np.arange(len(ids)), k]
-                            partner = np.where(top > best, node[at:to][k], partner)
-                            best = np.maximum(top, best)
-                        else:
-                            a, b = np.nonzero(alike >= at_least)
-                            yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(node[at:to][b])], ["a", "b"])
-        if nearest and len(ids):
-            yield finish(ids, best, partner)
-
-    return compare
-
-
-def _alike(undecided: DataFrame, classes: DataFrame, at_least: float, nearest: bool) -> DataFrame:
-    """Pairs in different components with similar signatures: all of them, or each outside member's ``nearest``."""
+                        alike = agreement(signs[:, None], signatures[None, at:to]) >= at_least
+                        a, b = np.nonzero(alike & (parts[:, None] != part[None, at:to]))
+                        shared = (signs[a] == signatures[at:to][b]).reshape(-1, BANDS, ROWS).all(axis=2)
+                        first = shared.argmax(axis=1) == key[0] % BAND_CODES
+                        near[a[first]] = True
+                        chosen = np.zeros(to - at, bool)
+                        chosen[b[first]] = True
+                        yield rows(key, False, node[at:to], part[at:to], chosen)
+        if key is not None:
+            yield rows(key, True, ids, parts, near)
+
+    return choose
+
+
+class _Tile:
+    """Shingle sets of a tile's asking members, as one sorted list of shingles with their owners."""
+
+    def __init__(self, percent: int):
+        self.percent, self.nodes, self.parts, self.sets = percent, [], [], []
+        self.values = None
+        self.joined: dict[int, int] = {}
+
+    def add(self, node: int, part: int, shingles: np.ndarray) -> None:
+        self.nodes.append(node)
+        self.parts.append(part)
+        self.sets.append(shingles)
+
+    def _close(self) -> None:
+        self.sizes = np.array([len(s) for s in self.sets])
+        self.parts = np.array(self.parts)
+        values = np.concatenate(self.sets)
+        order = np.argsort(values)
+        self.values, self.owners = values[order], np.repeat(np.arange(len(self.sets), dtype=np.int32), self.sizes)[order]
+        self.sets = []
+
+    def links(self, node: int, part: int, shingles: np.ndarray) -> list[tuple[int, int]]:
+        """Links of one more document with the asking members: one for each component that it joins."""
+        if self.values is None:
+            self._close()
+        start = np.searchsorted(self.values, shingles, "left")
+        n = np.searchsorted(self.values, shingles, "right") - start
+        places = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
+        both = np.bincount(self.owners[places], minlength=len(self.sizes))
+        while part in self.joined:
+            part = self.joined[part]
+        linked = np.flatnonzero((100 * both >= self.percent * (self.sizes + len(shingles) - both)) & (self.parts != part))
+        out = []
+        for old, i in zip(*np.unique(self.parts[linked], return_index=True)):
+            out.append((self.nodes[linked[i]], node))
+            self.joined[int(old)] = part
+            self.parts[self.parts == old] = part
+        return out
+
+
+def _joining(size: int, similarity: float):
+    """Links between components, by the full sets: a tile's asking members come first, then its others one by one."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, key, held = WordHashes(), None, None
+        for batch in batches:
+            bucket, tile, asks, node, part = (batch.column(i).to_pylist() for i in range(5))
+            found = []
+            for i, text in enumerate(batch.column(5)):
+                if key != (bucket[i], tile[i]):
+                    key, held = (bucket[i], tile[i]), _Tile(round(similarity * 100))
+                shingles = shingle_hashes(text.as_py(), size, hashes)
+                if asks[i]:
+                    held.add(node[i], part[i], shingles)
+                else:
+                    found += held.links(node[i], part[i], shingles)
+            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    return join
+
+
+def _tiled(rows: DataFrame) -> DataFrame:
+    return rows.repartition("bucket", "tile").sortWithinPartitions("bucket", "tile", F.desc("asks"))
+
+
+def _remaining_links(undecided: DataFrame, classes: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Links that join components, from comparing each bucket's outside members with all its others."""
     tiles = F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), lambda t: F.struct(t.alias("tile"), F.lit(False).alias("asks")))
     own = F.struct(F.pmod(F.xxhash64("class_id"), F.col("tiles")).cast("int").alias("tile"), F.lit(True).alias("asks"))
-    return (
+    dealt = (
         undecided.withColumn("_t", F.explode(F.when(F.col("outside"), F.concat(tiles, F.array(own))).otherwise(tiles)))
         .join(classes.select("class_id", "signature"), "class_id")
         .select("bucket", "_t.tile", "_t.asks", "class_id", "component", "signature")
-        .repartition("bucket", "tile")
-        .sortWithinPartitions("bucket", "tile", F.desc("asks"))
-        .mapInArrow(_comparer(at_least, nearest), "a long, b long")
     )
+    likely = staged(
+        _tiled(dealt).mapInArrow(_likely_members(similarity - MARGIN), "bucket long, tile int, asks boolean, class_id long, component long"),
+        "likely",
+    )
+    texts = _texts(docs, likely.select(F.col("class_id").alias("doc_id"))).toDF("class_id", "text")
+    return staged(_tiled(likely.join(texts, "class_id").select(*likely.columns, "text")).mapInArrow(_joining(size, similarity), "a long, b long"), "links")
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
@@ -270,11 +355,12 @@ def near_duplicates(
     classes = staged(
         sketches.where("set_key is not null and doc_id is not null")
         .groupBy("set_key")
-        .agg(F.min("doc_id").alias("class_id"), F.first("signature").alias("signature")),
+        .agg(F.min("doc_id").alias("class_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")),
         "classes",
     )
-    keys = [F.xxhash64(F.lit(i), F.substring("signature", i * ROWS + 1, ROWS)) for i in range(BANDS)]
-    members = classes.select("class_id", F.explode(F.array(*keys)).alias("bucket"))
+    hashed = [F.xxhash64(F.lit(i), F.substring("signature", i * ROWS + 1, ROWS)) for i in range(BANDS)]
+    keys = [h.bitwiseAND(F.lit(-BAND_CODES)).bitwiseOR(F.lit(i)) for i, h in enumerate(hashed)]
+    members = classes.select("class_id", "n_shingles", F.explode(F.array(*keys)).alias("bucket"))
     buckets = staged(
         members.groupBy("bucket")
         .agg(
@@ -294,17 +380,14 @@ def near_duplicates(
     links = _confirmed(_likely(tested, classes, similarity), docs, words, similarity)
     found = connected_components(links)
 
-    members = members.where("n > 2").select("bucket", "class_id")  # two members have met
-    for step in ("picked", "nearest", "all"):
-        undecided = _undecided(members, found)
-        if step == "picked":
-            pairs = undecided.where("outside").select(F.col("class_id").alias("a"), F.col("picked").alias("b"))
-        else:
-            pairs = _alike(undecided, classes, similarity - MARGIN, step == "nearest")
-        pairs = staged(_ordered(pairs).join(tested, ["a", "b"], "left_anti"), "tested")
-        links = _confirmed(_likely(pairs, classes, similarity) if step == "picked" else pairs, docs, words, similarity)
-        tested = tested.union(pairs)
-        found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+    def joined(links: DataFrame) -> DataFrame:
+        return connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+
+    members = members.where("n > 2").select("bucket", "class_id", "n_shingles")  # two members have met
+    pairs = _undecided(members, found).where("outside").select(F.col("class_id").alias("a"), F.col("picked").alias("b"))
+    pairs = staged(_ordered(pairs).join(tested, ["a", "b"], "left_anti"), "tested")
+    found = joined(_confirmed(_likely(pairs, classes, similarity), docs, words, similarity))
+    found = joined(_remaining_links(_undecided(members, found), classes, docs, words, similarity))
 
     by_set = (
         classes.select("set_key", "class_id")

@@ -66,24 +66,29 @@ def test_a_chain_of_near_duplicates_beside_a_large_group(spark, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in got} == want
 
 
-@pytest.mark.parametrize("nearest", [False, True])
-def test_tiles_compare_each_outside_member_with_the_whole_bucket(spark, monkeypatch, nearest):
+def test_tiles_join_all_components_with_few_links(spark, monkeypatch):
+    """Of the links between a bucket's components, those that the tiles return join as much as all of them."""
     monkeypatch.setattr(minhash, "TILE", 4)
-    rng = np.random.default_rng(1)
-    base = rng.integers(0, 256, 252, np.uint8)
-    signs = [np.where(rng.random(252) < rng.uniform(0, 0.4), rng.integers(0, 256, 252, np.uint8), base) for _ in range(60)]
-    part = [0 if i < 40 else i for i in range(60)]
-    rows = [(b, i, part[i], i >= 40, 5) for b in (1, 2) for i in range(60)]
+    rng = random.Random(4)
+    base = [f"w{i}" for i in range(150)]
+    texts = [" ".join(w if rng.random() > k % 12 / 60 else f"x{rng.random()}" for w in base) for k in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sketches = docs.mapInArrow(minhash._sketcher(2, 1), "class_id long, n_shingles long, set_key binary, signature binary").cache()
+    part = [0 if i < 10 else i for i in range(60)]
+    buckets = {}
+    for r in sketches.collect():
+        for band in range(minhash.BANDS):
+            buckets.setdefault((band, r["signature"][band * minhash.ROWS : (band + 1) * minhash.ROWS]), []).append(r["class_id"])
+    rows = [(k * minhash.BAND_CODES + band, i, part[i], i >= 10, 5) for k, ((band, _), ids) in enumerate(buckets.items()) for i in ids]
     undecided = spark.createDataFrame(rows, "bucket long, class_id long, component long, outside boolean, tiles int")
-    classes = spark.createDataFrame([(i, bytearray(s.tobytes())) for i, s in enumerate(signs)], "class_id long, signature binary")
-    got = {(r["a"], r["b"]) for r in minhash._alike(undecided, classes, 0.65, nearest).collect()}
-    alike = {(a, b): float(minhash.agreement(signs[a], signs[b])) for a in range(40, 60) for b in range(60) if a != b}
-    want = {pair for pair, x in alike.items() if x >= 0.65}
-    if not nearest:
-        assert got == want
-        return
-    assert got <= want and {a for a, _ in got} == {a for a, _ in want}
-    assert all(alike[a, b] == max(x for (c, _), x in alike.items() if c == a) for a, b in got)
+    got = [tuple(r) for r in minhash._remaining_links(undecided, sketches, docs, 2, 0.8).collect()]
+    sets = [{*zip(t.split(), t.split()[1:])} for t in texts]
+    together = {(a, b) for ids in buckets.values() for a in ids for b in ids if a < b}
+    want = [(a, b) for a, b in together if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    given = [(0, i) for i in range(10)]
+    assert {(min(link), max(link)) for link in got} <= set(want)
+    assert smallest_reachable(range(60), given + got) == smallest_reachable(range(60), given + want)
+    assert any(part[a] != part[b] for a, b in want)
 
 
 def test_near_vectors_match_all_pairs(spark):
