@@ -32,6 +32,14 @@ def test_hmac_matches_known_vector(spark):
     assert got == sign(b'{"id":1}', b"fixture-key")
 
 
+def test_no_filter_parses_payloads_again(spark):
+    hooks, pages = table(spark, "order_webhooks", [webhook(1, {"id": 1})]), table(spark, "order_pages", [page(2, 1, 1, [{"id": "2"}], False)])
+    versions = I.order_versions(hooks, pages)
+    plan = versions._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not [line for line in plan if "Filter" in line and "variant" in line.lower()]
+    assert {r["order_key"] for r in versions.select("order_key").collect()} == {"1", "2"}
+
+
 def test_webhook_rejects_give_first_failing_reason(spark):
     good = {"id": 1, "total_price": "10.00", "line_items": [{"id": 1, "quantity": 2}]}
     rows = [
