@@ -54,6 +54,7 @@ def order_version_diff(orders: DataFrame, versions: DataFrame) -> DataFrame:
     The state before an order's first version is its stored row; without one, the
     version created the order and lists no changes.
     """
+    versions = materialize(versions.select("order_key", "seq", "position", "feed", "updated_at", *COMPARED))  # read twice
     known = orders.join(versions.select("order_key"), "order_key", "left_semi")
     created = F.col("_before").isNull()
     names = F.array_compact(F.array(*[F.when(_differs(f), F.lit(f)) for f in COMPARED]))

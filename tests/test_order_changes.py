@@ -8,13 +8,14 @@ from collections import defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from dropyard.operators import ingest as I
 from dropyard.operators import purchasing as P
 from dropyard.operators import versions as V
 from dropyard.plans import audits
 from dropyard.sources.tables import Tables
-from tests.builders import table, ts
+from tests.builders import table, ts, webhook
 
 
 def _walk(spark, folder):
@@ -35,6 +36,21 @@ def _value(row, field):
     return row[field]
 
 
+def test_changes_compute_each_version_once(spark):
+    hooks = table(spark, "order_webhooks", [webhook(n, {"id": 1, "email": f"{n}@shop.example"}) for n in (1, 2, 3)])
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(key):
+        computed.add(1)
+        return key
+
+    versions = I.order_versions(hooks, None).withColumn("order_key", counted("order_key"))
+    changes = V.order_version_diff(table(spark, "shop_orders", [{"order_id": 1, "order_key": "1"}]), versions)
+    assert changes.where(F.array_contains("changed_fields", "customer_email")).count() == 3
+    assert computed.value == 3
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_changes_and_history_equal_a_walk_in_order(spark, root, folder):
     folder = f"{root}/{folder}"
