@@ -9,9 +9,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from dropyard.functions.ids import with_sequential_ids
 from dropyard.plans import rebuild, tasks
 from dropyard.schemas import TABLES
-from tests.builders import table, ts, webhook
+from tests.builders import page, table, ts, webhook
 
 
 def write_folder(spark, tables: dict[str, list[dict]]) -> str:
@@ -86,3 +87,28 @@ def test_daily_replay_resumes_to_the_same_tables(spark):
         StopAfter(spark, folder, root).run()
     resumed = rebuild.rebuild_state_by_day(spark, folder, root=root)
     assert sorted(tuple(r[c] for c in cols) for r in resumed.collect()) == want
+
+
+def test_a_replayed_day_reads_only_its_own_rows(spark):
+    day = lambda k: k * 24 * 60
+    node = lambda key: {"legacyResourceId": key, "lineItems": {"nodes": [{"id": "1"}]}}
+    landed = [(1, 0, 1, True), (2, 1, 2, True), (3, 2, 4, True), (4, 3, 3, False), (5, 3, 5, True)]  # seq, day, page, has next
+    folder = write_folder(spark, {
+        "order_pages": [page(s, 1, p, [node(str(s))], goes_on, day(d)) for s, d, p, goes_on in landed],
+        "order_webhooks": [webhook(9, {"id": 9, "line_items": [{"id": 1}, {"id": 2}]}, day(1) + 5)],
+    })
+    replay = rebuild.DailyReplay(spark, folder, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    days = replay.days()
+    replay.prepare()
+    batches = [replay.day_batch(d) for d in days]
+    assert [sorted(r["seq"] for r in b.versions.collect()) for b in batches] == [[1], [2, 9], [3], [4]]
+    assert [b.lines.count() for b in batches] == [1, 3, 1, 1]
+    assert [sorted(r["rank"] for r in b.ranks.collect()) for b in batches] == [[1], [1, 2], [1], [1]]
+    read = batches[1].versions.where("seq > 0")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(_day" in read
+
+
+def test_few_rows_are_numbered_in_few_tasks(spark):
+    numbered = with_sequential_ids(spark.range(20), [F.col("id").desc()], "n")
+    assert numbered.rdd.getNumPartitions() < int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert all(r["n"] == 20 - r["id"] for r in numbered.collect())
